@@ -84,14 +84,14 @@ def ngrams(tokens, n_max: int = 2) -> Column:
     """The tokens followed by every run of 2..n_max adjacent tokens joined by
     one space, in order, repeats kept."""
     t = _col(tokens)
-    parts = [t]
-    for n in range(2, n_max + 1):
-        grams = F.transform(
-            t,
-            lambda x, i, n=n: F.when(
-                i >= n - 1, F.array_join(F.slice(t, i - n + 2, n), " ")),
-        )
-        parts.append(F.filter(grams, lambda g: g.isNotNull()))
+
+    def grams_of(n: int) -> Column:
+        # The gram ending at 0-based position i starts at 1-based i - n + 2.
+        def ending_at(x, i):
+            return F.when(i >= n - 1, F.array_join(F.slice(t, i - n + 2, F.lit(n)), " "))
+        return F.filter(F.transform(t, ending_at), lambda g: g.isNotNull())
+
+    parts = [t] + [grams_of(n) for n in range(2, n_max + 1)]
     return F.concat(*parts) if len(parts) > 1 else t
 
 
