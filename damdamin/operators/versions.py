@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from damdamin.functions.time import utc_date
 POST_COLUMNS = ("post_id", "channel_id", "parent_id", "author_handle", "platform", "lang",
                 "text", "created_at", "edited_at", "ingested_at", "likes", "shares")
 
@@ -70,7 +71,7 @@ def post_date(created="created_at", ingested="ingested_at", guard_skew=False) ->
     when = F.coalesce(c, i)
     if guard_skew:
         when = F.when(c.isNull() | (c > i), i).otherwise(c)
-    return F.to_date(when)
+    return utc_date(when)
 
 
 def exact_duplicate_posts(posts: DataFrame) -> DataFrame:
@@ -84,12 +85,15 @@ def exact_duplicate_posts(posts: DataFrame) -> DataFrame:
 
 def late_arrivals(posts: DataFrame, late_seconds: int = 86400) -> DataFrame:
     """Per UTC ingest day: rows, rows without posting time, late rows (delay
-    over ``late_seconds``), clock-skewed rows (negative delay), largest delay."""
-    delay = (F.unix_seconds("ingested_at") - F.unix_seconds("created_at"))
-    return (posts.select(F.to_date("ingested_at").alias("day"), delay.alias("delay"))
+    over ``late_seconds``), clock-skewed rows (negative delay), largest delay
+    in whole seconds.  Delays are compared exactly, in microseconds."""
+    delay_us = F.unix_micros("ingested_at") - F.unix_micros("created_at")
+    return (posts.select(utc_date("ingested_at").alias("day"), delay_us.alias("delay_us"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(F.col("delay").isNull()).alias("n_no_time"),
-                 F.count_if(F.col("delay") > late_seconds).alias("n_late"),
-                 F.count_if(F.col("delay") < 0).alias("n_skewed"),
-                 F.max("delay").alias("max_delay_s")))
+                 F.count_if(F.col("delay_us").isNull()).alias("n_no_time"),
+                 F.count_if(F.col("delay_us") > late_seconds * 1_000_000).alias("n_late"),
+                 F.count_if(F.col("delay_us") < 0).alias("n_skewed"),
+                 F.max("delay_us").alias("max_delay_us"))
+            .withColumn("max_delay_s", F.expr("max_delay_us div 1000000"))
+            .drop("max_delay_us"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from damdamin.functions import text as T
+from damdamin.functions.time import utc_date
 from damdamin.operators import corpus as C
 from damdamin.operators import topics as TP
 from damdamin.operators import versions as V
@@ -94,7 +95,7 @@ def thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = post_topics(spark, tables_dir, ("author_handle", "created_at", "ingested_at"))
-    month = F.trunc(F.to_date(F.coalesce("created_at", "ingested_at")), "month")
+    month = F.trunc(utc_date(F.coalesce("created_at", "ingested_at")), "month")
     return (C.approx_distinct(tagged.withColumn("month", month), ["topic", "month"], "author_handle")
             .withColumnRenamed("approx_distinct", "approx_authors"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from damdamin.functions import text as T
+from damdamin.functions.time import utc_date
 from damdamin.operators import analysis as A
 from damdamin.operators import labels as L
 from damdamin.operators import topics as TP
@@ -255,7 +256,7 @@ def stratified_label_sample(spark: SparkSession, tables_dir: str, per_stratum: i
 def emerging_terms(spark: SparkSession, tables_dir: str, min_posts: int = 20, k: int = 10
                    ) -> DataFrame:
     docs = S.current(spark, tables_dir, ["text", "created_at", "ingested_at"])
-    week = A.week_start(F.to_date(F.coalesce("created_at", "ingested_at")))
+    week = A.week_start(utc_date(F.coalesce("created_at", "ingested_at")))
     terms = docs.select(week.alias("week"),
                         F.explode(F.array_distinct(T.remove_stopwords(T.tokenize("text")))).alias("term"))
     counts = terms.groupBy("week", "term").agg(F.count(F.lit(1)).alias("n_posts")).persist()

@@ -7,27 +7,26 @@ across files and lets Parquet prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
-    "posts": StructType.fromDDL(
+    "posts": (
         "post_id bigint, channel_id bigint, parent_id bigint, author_handle string, "
         "platform string, lang string, text string, created_at timestamp, "
         "edited_at timestamp, ingested_at timestamp, likes int, shares int"),
-    "annotations": StructType.fromDDL(
+    "annotations": (
         "annotation_id bigint, post_id bigint, annotator_id bigint, label string, "
         "confidence int, labelled_at timestamp, batch string"),
-    "reviews": StructType.fromDDL(
+    "reviews": (
         "review_id bigint, business_id bigint, reviewer_handle string, rating int, "
         "title string, body string, lang string, source string, created_at timestamp, "
         "helpful_votes int"),
-    "businesses": StructType.fromDDL(
+    "businesses": (
         "business_id bigint, name string, category string, province string, "
         "size_class string, registered_on date, owner_handle string"),
-    "channels": StructType.fromDDL(
+    "channels": (
         "channel_id bigint, platform string, handle string, display_name string, kind string, "
         "followers bigint, verified boolean, created_at timestamp"),
-    "topic_keywords": StructType.fromDDL(
+    "topic_keywords": (
         "keyword_id bigint, topic string, keyword string, added_on date"),
 }
 
