@@ -9,7 +9,7 @@ them in a ``SQLTransformer`` and score raw text with its own preprocessing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Web links: a scheme or "www." up to the next white space.
@@ -127,3 +127,14 @@ def tokens_sql(column: str) -> str:
     pattern = 'r"' + TOKEN_PATTERN + '"'
     return (f"coalesce(regexp_extract_all({normalize_sql(column)}, {pattern}, 0), "
             f"cast(array() as array<string>))")
+
+
+def explode_items(df: DataFrame, keep, arr, name: str) -> DataFrame:
+    """``df.select(*keep, explode(arr) AS name)`` without evaluating ``arr``
+    twice.  From a plain ``explode`` Spark infers a ``size(arr) > 0`` filter
+    and runs it as a separate operator (pushed as far down as it goes), so
+    an expensive array such as regex tokens would be computed twice, and
+    before any repartitioning.  ``explode_outer`` gets no inferred filter;
+    the single null it yields for an empty or null array is dropped here."""
+    return (df.select(*keep, F.explode_outer(_col(arr)).alias(name))
+            .where(F.col(name).isNotNull()))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from damdamin.functions.text import explode_items
+
 ALL = "ALL"
 
 
@@ -69,7 +71,7 @@ def top_terms(df: DataFrame, tokens_col: str = "tokens", by=("predicted",), k: i
     """The ``k`` most frequent terms per group (repeats counted), ties by
     term: group columns, term, n, rank."""
     by = list(by)
-    counts = (df.select(*by, F.explode(tokens_col).alias("term"))
+    counts = (explode_items(df, by, tokens_col, "term")
               .groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n")))
     return top_k_per_group(counts, by, [F.col("n").desc(), F.col("term")], k, spread_col="term")
 
@@ -99,8 +101,8 @@ def log_odds_terms(df: DataFrame, tokens_col: str, label_col: str, neg: str, pos
                    min_count: int = 20, k: int = 25) -> DataFrame:
     """Terms most typical of ``neg`` versus ``pos`` by smoothed log-odds
     ratio, ``k`` from each end."""
-    counts = (df.where(F.col(label_col).isin(neg, pos))
-              .select(label_col, F.explode(tokens_col).alias("term"))
+    counts = (explode_items(df.where(F.col(label_col).isin(neg, pos)), [label_col], tokens_col,
+                            "term")
               .groupBy("term")
               .agg(F.count_if(F.col(label_col) == neg).alias("c_neg"),
                    F.count_if(F.col(label_col) == pos).alias("c_pos")))

@@ -3,6 +3,7 @@ coordinated copies and approximate statistics."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def hashtag_daily_top(df: DataFrame, day_col: str = "day", text_col: str = "text
                       ) -> DataFrame:
     """Per day the ``k`` hashtags used by the most posts (once per post),
     ties by hashtag: day, hashtag, n_posts, rank."""
-    tags = df.select(day_col, F.explode(T.hashtags(text_col)).alias("hashtag"))
+    tags = T.explode_items(df, [day_col], T.hashtags(text_col), "hashtag")
     counts = tags.groupBy(day_col, "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
     return top_k_per_group(counts, [day_col], [F.col("n_posts").desc(), F.col("hashtag")], k,
                            spread_col="hashtag")
@@ -87,8 +88,9 @@ def heavy_hitter_terms(df: DataFrame, tokens_col: str = "tokens", support: float
     Counts are aggregated map-side before the shuffle, so the exchange
     carries one row per distinct term per partition; the total comes from a
     one-row aggregate."""
-    counts = (df.select(F.explode(tokens_col).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    total = df.select(F.sum(F.size(tokens_col))).first()[0] or 0
+    counts = (T.explode_items(df, [], tokens_col, "term")
+              .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(support * total))
             .select("term", F.col("n").cast("double").alias("approx_count")))

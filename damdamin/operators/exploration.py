@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from damdamin.functions.text import explode_items
 from damdamin.operators.features import Vocabulary, count_vectorizer, idf_scaler
 
 
@@ -25,7 +26,7 @@ def documents_with_weight(docs: DataFrame, vocab: Vocabulary, key: str = "post_i
     """Keys of documents holding at least one vocabulary term of non-zero
     idf, i.e. with a non-zero tf-idf vector."""
     weighted = vocab.table.where(F.col("idf") > 0).select("term")
-    words = docs.select(key, F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
+    words = explode_items(docs, [key], F.array_distinct(F.col(tokens_col)), "term")
     return words.join(F.broadcast(weighted), "term").select(key).distinct()
 
 

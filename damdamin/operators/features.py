@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from damdamin.functions.text import explode_items
+
 DEFAULT_MIN_DF = 5
 DEFAULT_SIZE = 262144
 # Vocabulary tables up to this many rows are broadcast to the token scans.
@@ -35,7 +37,7 @@ class Vocabulary:
 
 def document_frequencies(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Per term: number of documents containing it."""
-    return (docs.select(F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
+    return (explode_items(docs, [], F.array_distinct(F.col(tokens_col)), "term")
             .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
 
 
@@ -87,7 +89,7 @@ def _vocab_side(vocab: Vocabulary) -> DataFrame:
 def term_counts(docs: DataFrame, vocab: Vocabulary, key: str = "post_id",
                 tokens_col: str = "tokens") -> DataFrame:
     """Long table (key, term_id, tf) of in-vocabulary term occurrences."""
-    exploded = docs.select(key, F.explode(F.col(tokens_col)).alias("term"))
+    exploded = explode_items(docs, [key], tokens_col, "term")
     return (exploded.join(_vocab_side(vocab).select("term", "term_id"), "term")
             .groupBy(key, "term_id").agg(F.count(F.lit(1)).alias("tf")))
 

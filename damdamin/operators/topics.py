@@ -13,6 +13,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from damdamin.functions import text as T
+
 OTHER = "other"
 MAX_INLINE_KEYWORDS = 20000
 
@@ -52,10 +54,10 @@ def tag_topics(docs: DataFrame, keywords: DataFrame, key: str = "post_id",
     match; other columns of ``docs`` are carried along."""
     by_topic = topic_arrays(keywords)
     if by_topic is not None:
-        return (docs.withColumn("topic", F.explode(topics_column(tokens_col, by_topic)))
-                .drop(tokens_col))
+        keep = [c for c in docs.columns if c != tokens_col]
+        return T.explode_items(docs, keep, topics_column(tokens_col, by_topic), "topic")
     kw = clean_keywords(keywords)
-    words = docs.select(key, F.explode(F.array_distinct(F.col(tokens_col))).alias("keyword"))
+    words = T.explode_items(docs, [key], F.array_distinct(F.col(tokens_col)), "keyword")
     matched = words.join(kw, "keyword").select(key, "topic").distinct()
     base = docs.drop(tokens_col)
     hit = base.join(matched, key)

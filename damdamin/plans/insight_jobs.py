@@ -203,7 +203,7 @@ def model_monitoring_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         mix = A.label_shares_wide(scored, ["post_date"], labels).withColumnRenamed("n", "n_posts")
         vocab = bundle.vocabulary.select(F.col("term").alias("tok"), F.lit(1).alias("known"))
-        toks = scored.select("post_date", F.explode("tokens").alias("tok"))
+        toks = T.explode_items(scored, ["post_date"], "tokens", "tok")
         oov = (toks.join(F.broadcast(vocab), "tok", "left")
                .groupBy("post_date")
                .agg(F.count(F.lit(1)).alias("n_tok"), F.count("known").alias("n_known")))
@@ -257,8 +257,8 @@ def emerging_terms(spark: SparkSession, tables_dir: str, min_posts: int = 20, k:
                    ) -> DataFrame:
     docs = S.current(spark, tables_dir, ["text", "created_at", "ingested_at"])
     week = A.week_start(utc_date(F.coalesce("created_at", "ingested_at")))
-    terms = docs.select(week.alias("week"),
-                        F.explode(F.array_distinct(T.remove_stopwords(T.tokenize("text")))).alias("term"))
+    terms = T.explode_items(docs, [week.alias("week")],
+                            F.array_distinct(T.remove_stopwords(T.tokenize("text"))), "term")
     counts = terms.groupBy("week", "term").agg(F.count(F.lit(1)).alias("n_posts")).persist()
     prev = counts.select(F.date_add("week", 7).alias("week"), "term", F.col("n_posts").alias("prev"))
     grown = (counts.where(F.col("n_posts") >= min_posts).join(prev, ["week", "term"], "left")

@@ -60,7 +60,12 @@ def build_training_set(current_docs: DataFrame, agreed: DataFrame,
 def _stored(spark: SparkSession, path: str, build, partition_by=None) -> DataFrame:
     """Read a stored table, writing it first when absent."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = build().write.mode("overwrite")
+        df = build()
+        if partition_by:
+            # Rebalance on the partition column: adaptive execution gathers
+            # each day's rows into few files and splits days that are large.
+            df = df.hint("rebalance", partition_by)
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

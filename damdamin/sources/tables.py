@@ -37,8 +37,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table from ``<tables_dir>/<name>.parquet`` with its declared
-    schema."""
+    schema.
+
+    A table stored as fewer splits than the cluster has cores (a small file
+    with a single row group) is spread round-robin over the default
+    parallelism, so per-row text work before the first shuffle does not run
+    in one task.  Large tables already have many splits and are left as
+    read."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
