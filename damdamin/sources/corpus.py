@@ -15,9 +15,15 @@ FORMATS = ("parquet", "csv", "json")
 
 # CSV options shared by the writer and the reader so text round-trips: RFC
 # 4180 quoting (a quote inside text is doubled), records may span lines, and
-# an empty string is written as "" while null is written as nothing.
+# an empty string is written as "" while null is written as nothing, and
+# white space around text is kept (Spark's CSV writer trims it by default).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8", "emptyValue": '""', "nullValue": None}
+               "encoding": "UTF-8", "emptyValue": '""', "nullValue": None,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# A field value that stands for null when reading CSV; NUL never occurs in
+# text, so no real field is mistaken for null.
+CSV_NO_NULL_TOKEN = "\u0000"
 
 
 def _schema(schema) -> StructType:
@@ -33,7 +39,10 @@ def read_corpus(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     reader = spark.read.schema(_schema(schema))
     if fmt == "csv":
         opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None and k != "emptyValue"}
-        reader = reader.options(**opts).option("mode", "FAILFAST")
+        # Only an unquoted empty field is null; a quoted "" stays an empty
+        # string (by default Spark would read both as null).
+        reader = reader.options(**opts).option("nullValue", CSV_NO_NULL_TOKEN) \
+            .option("emptyValue", "").option("mode", "FAILFAST")
     elif fmt == "json":
         reader = reader.option("mode", "FAILFAST").option("encoding", "UTF-8")
     return reader.format(fmt).load(path)
