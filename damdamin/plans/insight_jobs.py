@@ -54,6 +54,17 @@ def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "predicted", "n", "share")
 
 
+def topic_sentiment_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each predicted sentiment per topic and platform, to
+    see where political discussion is most negative.  Shares sum to 1 within
+    each (topic, platform)."""
+    scored = scored_posts(spark, tables_dir, ["platform"], keep_tokens=True).select(
+        "post_id", "predicted", "tokens", "platform")
+    tagged = _tagged(scored, spark, tables_dir)
+    return A.sentiment_distribution(tagged, ("topic", "platform")).select(
+        "topic", "platform", "predicted", "n", "share")
+
+
 def sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_posts(spark, tables_dir).select("post_date", "predicted")
     return A.sentiment_trend(scored, "post_date", days=7).select(

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from damdamin.functions.time import utc_date
 from damdamin.operators import dataset as D
 from damdamin.plans import sentiment as S
 from damdamin.plans.model_jobs import train_and_store
@@ -58,7 +59,8 @@ def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     and body joined by a space."""
     model = S.sentiment_bundle(spark, tables_dir).model
     r = reviews(spark, tables_dir).select(
-        "review_id", "business_id", "rating", F.concat_ws(" ", "title", "body").alias("text"))
+        "review_id", "business_id", "rating", "created_at",
+        F.concat_ws(" ", "title", "body").alias("text"))
     return model.predict(r).drop("text")
 
 
@@ -109,6 +111,40 @@ def province_category_sentiment(spark: SparkSession, tables_dir: str) -> DataFra
                       (F.col("nn") / F.col("n_reviews")).alias("neg_share"))
 
 
+def _region(biz: DataFrame) -> DataFrame:
+    province = _place("province")
+    province = F.when(province == "ncr", "metro manila").otherwise(province)
+    return biz.select("business_id", province.alias("province"), _place("category").alias("category"))
+
+
+def business_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month of review, business category and province: review
+    count, mean valid star rating and shares of predicted negative and
+    positive sentiment, as trend chart data.
+
+    Reviews are first reduced to one row per (business, month), so the join
+    with the business table carries counts, not reviews."""
+    s = scored_reviews(spark, tables_dir).withColumn(
+        "month", F.trunc(utc_date("created_at"), "month"))
+    valid = _valid_rating()
+    per = s.groupBy("business_id", "month").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.sum(F.when(valid, F.col("rating"))).alias("rating_sum"),
+        F.count(F.when(valid, F.col("rating"))).alias("rating_n"),
+        F.count_if(F.col("predicted") == "negative").alias("n_neg"),
+        F.count_if(F.col("predicted") == "positive").alias("n_pos"))
+    biz = _region(read_table(spark, tables_dir, "businesses"))
+    # A review of a business missing from the business table counts as unknown.
+    joined = per.join(biz, "business_id", "left").fillna("unknown", ["province", "category"])
+    agg = joined.groupBy("month", "province", "category").agg(
+        F.sum("n_reviews").alias("n_reviews"), F.sum("rating_sum").alias("rs"),
+        F.sum("rating_n").alias("rn"), F.sum("n_neg").alias("nn"), F.sum("n_pos").alias("np"))
+    return agg.select("month", "province", "category", "n_reviews",
+                      (F.col("rs") / F.when(F.col("rn") > 0, F.col("rn"))).alias("mean_rating"),
+                      (F.col("nn") / F.col("n_reviews")).alias("neg_share"),
+                      (F.col("np") / F.col("n_reviews")).alias("pos_share"))
+
+
 def rating_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = scored_reviews(spark, tables_dir)
     rating = F.when(_valid_rating(), F.col("rating")).cast("int")
