@@ -148,6 +148,36 @@ def _all():
     return Window.partitionBy()
 
 
+def batch_label_quality(annotations: DataFrame) -> DataFrame:
+    """Per labelling batch: distinct rows, invalid labels (null included) and
+    their share, and agreement of the batch's final labels.
+
+    An annotator's final label of a post (see ``annotator_labels``) belongs to
+    the batch of its row.  With ``n`` annotators on the post, ``c`` of whom
+    chose the same label, it makes ``n - 1`` comparisons of which ``c - 1``
+    agree; ``agree_rate`` is null for a batch without comparisons."""
+    a = distinct_annotations(annotations)
+    ok = F.coalesce(normalized_label().isin(*VALID_LABELS), F.lit(False))
+    rows = a.groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows"),
+                                  F.count_if(~ok).alias("n_invalid"))
+    final = (a.filter(ok).withColumn("label", normalized_label())
+             .groupBy("post_id", "annotator_id")
+             .agg(F.max_by(F.struct("label", "batch"), F.struct("labelled_at", "annotation_id"))
+                  .alias("f"))
+             .select("post_id", "f.label", "f.batch"))
+    per = final.groupBy("post_id", "label").agg(F.count(F.lit(1)).alias("c"))
+    totals = per.groupBy("post_id").agg(F.sum("c").alias("n"))
+    compared = (final.join(per, ["post_id", "label"]).join(totals, "post_id")
+                .filter(F.col("n") >= 2)
+                .groupBy("batch").agg(F.sum(F.col("n") - 1).alias("n_pairs"),
+                                      F.sum(F.col("c") - 1).alias("n_agree")))
+    out = rows.join(compared, "batch", "left").fillna(0, ["n_pairs", "n_agree"])
+    return out.select(
+        "batch", "n_rows", "n_invalid", (F.col("n_invalid") / F.col("n_rows")).alias("invalid_share"),
+        F.col("n_pairs").cast("long").alias("n_pairs"),
+        (F.col("n_agree") / F.when(F.col("n_pairs") > 0, F.col("n_pairs"))).alias("agree_rate"))
+
+
 def unlabelled_posts(current: DataFrame, annotations: DataFrame) -> DataFrame:
     """Current posts without any validly labelled annotation row."""
     valid, _ = split_valid_annotations(annotations)

@@ -39,6 +39,12 @@ def annotator_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.annotator_confusion(annotations(spark, tables_dir))
 
 
+def label_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelling batch: invalid-label share and annotator agreement, to
+    catch bad export batches early."""
+    return L.batch_label_quality(annotations(spark, tables_dir))
+
+
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     conflicts = L.label_conflicts(annotations(spark, tables_dir))
     return conflicts.join(current(spark, tables_dir, ["text"]), "post_id", "left").select(
