@@ -49,13 +49,21 @@ def topics_column(tokens, by_topic: dict):
 
 
 def tag_topics(docs: DataFrame, keywords: DataFrame, key: str = "post_id",
-               tokens_col: str = "tokens") -> DataFrame:
+               tokens_col: str = "tokens", also: str | None = None) -> DataFrame:
     """One row per (key, topic) matched, and (key, 'other') for rows with no
-    match; other columns of ``docs`` are carried along."""
+    match; other columns of ``docs`` are carried along.  With ``also``, every
+    row of ``docs`` yields one more row with that topic (an overall group),
+    from the same pass over ``docs``."""
     by_topic = topic_arrays(keywords)
     if by_topic is not None:
         keep = [c for c in docs.columns if c != tokens_col]
-        return T.explode_items(docs, keep, topics_column(tokens_col, by_topic), "topic")
+        topics = topics_column(tokens_col, by_topic)
+        if also is not None:
+            topics = F.concat(topics, F.array(F.lit(also)))
+        return T.explode_items(docs, keep, topics, "topic")
+    if also is not None:
+        return (tag_topics(docs, keywords, key, tokens_col)
+                .unionByName(docs.drop(tokens_col).withColumn("topic", F.lit(also))))
     kw = clean_keywords(keywords)
     words = T.explode_items(docs, [key], F.array_distinct(F.col(tokens_col)), "keyword")
     matched = words.join(kw, "keyword").select(key, "topic").distinct()

@@ -49,9 +49,9 @@ def _tagged(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_posts(spark, tables_dir, keep_tokens=True).select("post_id", "predicted", "tokens")
-    tagged = _tagged(scored, spark, tables_dir)
-    return A.sentiment_distribution(tagged, ("topic",), overall=True).select(
-        "topic", "predicted", "n", "share")
+    # Each post also counts once in the overall group 'ALL'.
+    tagged = TP.tag_topics(scored, keywords(spark, tables_dir), also=A.ALL)
+    return A.sentiment_distribution(tagged, ("topic",)).select("topic", "predicted", "n", "share")
 
 
 def topic_sentiment_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,6 +191,17 @@ def test_no_keyword_gives_other(spark):
         {(1, "other"), (2, "other")}
 
 
+def test_tag_topics_adds_one_overall_row_per_document(spark):
+    kw = spark.createDataFrame([("politics", "halalan"), ("business", "tindahan"),
+                                ("politics", "senado")], "topic string, keyword string")
+    rows = [(1, "halalan sa senado"), (2, "tindahan at halalan"), (3, "wala"), (4, None)]
+    docs = spark.createDataFrame(rows, "post_id long, text string") \
+        .withColumn("tokens", T.tokenize("text"))
+    got = sorted((r.post_id, r.topic) for r in TP.tag_topics(docs, kw, also="ALL").collect())
+    assert got == [(1, "ALL"), (1, "politics"), (2, "ALL"), (2, "business"), (2, "politics"),
+                   (3, "ALL"), (3, "other"), (4, "ALL"), (4, "other")]
+
+
 def test_dedup_keeps_lowest_id_and_drops_conflicts(spark):
     rows = [(5, "Maganda!", "positive"), (2, "maganda", "positive"),
             (3, "pangit", "negative"), (4, "PANGIT", "positive"), (6, "   ", "neutral")]
