@@ -91,3 +91,16 @@ def test_near_duplicate_pairs_equal_brute_force(spark):
     assert len(set(got) & set(truth)) >= 0.95 * len(truth)
     for key, j in got.items():
         assert abs(truth[key] - j) < 1e-12
+
+
+def test_near_duplicate_pairs_with_sets_sharing_an_id(spark):
+    # Two edits of post 1 are different contents with the same lowest id.
+    a = [f"w{i}" for i in range(10)]
+    rows = [(1, sorted(a)), (1, sorted(a[:9] + ["x"])), (2, sorted(a[:9] + ["y"])),
+            (3, sorted(["z"] * 1 + a[5:])), (4, sorted(a))]
+    df = spark.createDataFrame(rows, "id long, token_set array<string>")
+    got = {(r.id_a, r.id_b): r.jaccard
+           for r in SIM.near_duplicate_pairs(df, "id", "token_set", 0.8).collect()}
+    # (1, 2): best of 9/11 (first edit) and 9/11 (second edit); (1, 4): identical
+    # to the first edit; (2, 4): 9/11.  Post 3 is far from all.
+    assert got == pytest.approx({(1, 2): 9 / 11, (1, 4): 1.0, (2, 4): 9 / 11})
