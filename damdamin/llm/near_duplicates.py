@@ -9,11 +9,14 @@ Its sketch is the ``SKETCH`` smallest hashes.
     about one in ten million), so they share one of the ``SKETCH - SHARED + 1``
     rarest values of each.  Only those enter the lists, which keeps passages
     that many documents quote out of them.
-3.  Pairs from the lists are estimated on the sketch of their union, and those
-    left are confirmed on the full sets.  This runs twice.  First each document meets one
-    document of its lists, which joins large groups of copies at a cost that
-    grows with their size.  Then all pairs of a list that are still in
-    different components meet, so no link is lost.
+3.  Each document meets one document of its lists, the most central one.  This joins
+    large groups of copies at a cost that grows with their size.
+4.  Pairs that share a list but are still in different components meet.  For lists
+    of more than ``LONG_LIST`` documents the sketches are too coarse: their documents
+    get lists of the rarest values of their full sets, by the sizes of both
+    partners, which a document with too many values of its own never enters.
+5.  Pairs are estimated on the sketch of their union (steps 3 and 4), and those left are
+    confirmed on the full sets.
 
 Null and empty texts, and texts without words, have an empty set and are
 linked with nothing.  Rows with a null ``doc_id`` are left out.  Rows that repeat an
@@ -35,6 +38,7 @@ from damdamin.llm.texts import mix, shingle_hashes, text_slices
 
 SKETCH = 48
 SHARED = 24
+LONG_LIST = 50
 #: Hash bits per shingle; the rest of a 64-bit number holds the text's place
 #: in its slice, so that one sort orders the shingles of all texts.
 HASH_BITS = 48
@@ -98,22 +102,28 @@ def full_sets(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``doc``, ``n``: which documents hold each sketch value that can
-    lead to a partner."""
-    values = classes.select("doc", "n", F.explode("sketch").alias("value"))
+def rarest_values(sets: DataFrame, shared: Column) -> DataFrame:
+    """Inverted lists (``value``, ``doc``, ``n``, ``place``, ``common``) of the ``values`` of each set, as
+    far as two sets that share at least ``shared`` of them need.  The rarest value has
+    place 1; values of one document only count but are left out, so ``common`` are left."""
+    values = sets.select("doc", "n", F.size("values").alias("held"), shared.alias("shared"),
+                         F.explode("values").alias("value"))
     common = (values.groupBy("value").agg(F.count(F.lit(1)).alias("n_docs"))
               .where(F.col("n_docs") > 1))
-    held = F.least(F.col("n"), F.lit(SKETCH))
-    # A set that is its own sketch shares at least 80 % of itself.
-    shared = F.least(F.lit(SHARED), F.ceil(F.col("n") * 0.8)).cast("int")
-    # Values of no other document are the rarest of all and come first.
-    places = (held - shared + 1 - (held - F.size("values"))).cast("int")
-    return (values.join(common, "value").groupBy("doc", "n")
-            .agg(F.array_sort(F.collect_set(F.struct("n_docs", "value"))).alias("values"))
-            .where(places > 0)
-            .select("doc", "n", F.explode(F.slice("values", F.lit(1), places)).alias("v"))
-            .select("doc", "n", F.col("v.value").alias("value")))
+    alone = F.col("held") - F.size("found")
+    ordered = (values.join(common, "value").groupBy("doc", "n", "held", "shared")
+               .agg(F.array_sort(F.collect_set(F.struct("n_docs", "value"))).alias("found"))
+               .withColumn("places", F.col("held") - F.col("shared") + 1 - alone)
+               .where(F.col("places") > 0))
+    return (ordered.select("doc", "n", F.size("found").alias("common"), alone.alias("alone"),
+                           F.posexplode(F.slice("found", F.lit(1), F.col("places").cast("int")))
+                           .alias("at", "v"))
+            .select("v.value", "doc", "n", "common", (F.col("at") + F.col("alone") + 1).alias("place")))
+
+
+def _overlap(n: Column, m: Column) -> Column:
+    """The least number of values that sets of these sizes share at a similarity of 0.8."""
+    return F.ceil((n + m) * 4 / F.lit(9)).cast("long")
 
 
 def _sizes_allow(n: Column, m: Column) -> Column:
@@ -140,6 +150,56 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: in
                   .where(common * 100 >= total * percent).select("a", "b"), "links")
 
 
+def _across(small: DataFrame, large: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs (``a``, ``b``) from ``small`` and ``large`` that meet under a key but are in different
+    components (``part``).  The largest component of a key, ``main``, is not joined with itself."""
+    main = F.col("part") == F.col("main")
+    left = small.select(*keys, F.col("doc").alias("a"), F.col("n").alias("n_a"),
+                        F.col("part").alias("part_a"), main.alias("main_a"))
+    right = large.select(*keys, F.col("doc").alias("b"), F.col("size").alias("n_b"),
+                         F.col("part").alias("part_b"), main.alias("main_b"))
+    met = left.where(~F.col("main_a")).join(right, keys).unionByName(
+        left.where("main_a").join(right.where(~F.col("main_b")), keys))
+    return (met.where((F.col("part_a") != F.col("part_b")) & _sizes_allow(F.col("n_a"), F.col("n_b")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _with_main(lists: DataFrame) -> DataFrame:
+    """The lists that hold several components, with the largest (``main``) and ``length``."""
+    parts = lists.groupBy("value", "part").count()
+    largest = parts.groupBy("value").agg(
+        F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("length"),
+        F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1).drop("parts")
+    return lists.join(largest, "value")
+
+
+def _pairs_left(lists: DataFrame, joined: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
+    """Pairs that may be similar and that the components ``joined`` do not connect yet."""
+    def placed(rows: DataFrame) -> DataFrame:
+        return stored(_with_main(
+            rows.join(joined, rows["doc"] == joined["node"], "left")
+            .withColumn("part", F.coalesce("component", "doc")).drop("node", "component")),
+            "placed-lists")
+
+    split = placed(lists).withColumn("size", F.col("n"))
+    short = split.where(F.col("length") <= LONG_LIST)
+    crowded = stored(split.where(F.col("length") > LONG_LIST).select("doc").distinct(), "crowded")
+    sets = stored(full_sets(docs.join(crowded, docs["doc_id"] == crowded["doc"], "left_semi"),
+                            n_words), "crowded-sets")
+    n = F.size("shingles").cast("long")
+    exact = placed(rarest_values(
+        sets.select(F.col("doc_id").alias("doc"), n.alias("n"), F.col("shingles").alias("values")),
+        F.ceil(F.col("n") * 4 / F.lit(5)).cast("int")))
+    # The larger partner of a pair enters the lists of each smaller size there is.
+    small = exact.where(F.col("place") <= F.col("n") - _overlap(F.col("n"), F.col("n")) + 1)
+    sizes = small.select("value", "n").distinct()
+    large = (exact.withColumnRenamed("n", "size").join(sizes, "value")
+             .where((F.col("n") <= F.col("size")) & (
+                 F.col("place") <= F.col("size") - _overlap(F.col("n"), F.col("size")) + 1)))
+    return _across(short, short, ["value"]).unionByName(
+        _across(small, large, ["value", "n"])).distinct()
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id that links lead to, its own
     included) and ``kept`` (whether it is that id), for each document."""
@@ -151,37 +211,22 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
                      .agg(F.min("doc_id").alias("doc")), "classes")
     classes = found.join(members.select("doc"), found["doc_id"] == F.col("doc")).select(
         "doc", F.col("n_shingles").alias("n"), "sketch")
-    lists = stored(inverted_lists(classes), "inverted-lists")
-
-    # One partner each: the first document of the lists that shares most of them.
-    heads = lists.groupBy("value").agg(F.min(F.struct("doc", "n")).alias("head"))
-    one_each = (lists.join(heads, "value")
-                .where((F.col("doc") != F.col("head.doc")) & _sizes_allow(F.col("n"), F.col("head.n")))
+    # A set that is its own sketch shares at least 80 % of itself.
+    shared = F.least(F.lit(SHARED), F.ceil(F.col("n") * 4 / F.lit(5))).cast("int")
+    lists = stored(rarest_values(classes.withColumnRenamed("sketch", "values"), shared),
+                   "inverted-lists")
+
+    # One partner each: of the most central documents of its lists, the one met most.
+    heads = lists.groupBy("value").agg(F.max_by(
+        F.struct("doc", "n"), F.struct("common", -F.col("doc"))).alias("head"))
+    partners = (lists.join(heads, "value")
+                .where((F.col("doc") != F.col("head.doc"))
+                       & _sizes_allow(F.col("n"), F.col("head.n")))
                 .groupBy("doc", F.col("head.doc").alias("partner")).count()
                 .groupBy("doc").agg(F.max_by("partner", F.struct("count", "partner")).alias("b"))
                 .select(F.col("doc").alias("a"), "b"))
-    links = confirmed(one_each, classes, docs, n_words, percent)
-    joined = connected_components(links)
-
-    # All pairs of a list that are in different components.  In each list the
-    # largest component needs no pairs of its own.
-    part = F.coalesce("component", "doc")
-    placed = stored(lists.join(joined, lists["doc"] == joined["node"], "left")
-                    .select("value", "doc", "n", part.alias("part")), "placed-lists")
-    per_part = placed.groupBy("value", "part").count()
-    largest = (per_part.groupBy("value")
-               .agg(F.max_by("part", F.struct("count", "part")).alias("main"),
-                    F.count(F.lit(1)).alias("parts"))
-               .where(F.col("parts") > 1).select("value", "main"))
-    split = placed.join(largest, "value")
-    left = split.where(F.col("part") != F.col("main")).select(
-        "value", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-    right = split.select("value", F.col("doc").alias("b"), F.col("n").alias("n_b"),
-                         F.col("part").alias("part_b"), (F.col("part") == F.col("main")).alias("in_main"))
-    rest = (left.join(right, "value")
-            .where((F.col("part_a") != F.col("part_b")) & _sizes_allow(F.col("n_a"), F.col("n_b"))
-                   & (F.col("in_main") | (F.col("a") < F.col("b"))))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = confirmed(partners, classes, docs, n_words, percent)
+    rest = _pairs_left(lists, connected_components(links), docs, n_words)
     links = links.unionByName(confirmed(rest, classes, docs, n_words, percent))
     joined = stored(connected_components(links), "components")
 
