@@ -26,7 +26,7 @@ from damdamin.llm.ranges import ROWS_PER_RANGE, with_running_totals
 from damdamin.llm.storage import stored
 from damdamin.llm.texts import text_slices
 from damdamin.llm.token_files import with_end
-from damdamin.llm.tokens import word_encoder
+from damdamin.llm.tokens import piece_encoder
 
 #: Partial fillings looked at for one sequence before the best so far is taken.
 SEARCH_STEPS = 2_000
@@ -137,7 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     (little-endian unsigned 32-bit numbers): the ids of each text and an end id, cut only
     where a document is longer than ``capacity``.  Null and empty texts are an end id."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         for batch in batches:
             for first, end, texts in text_slices(batch.column("text")):
                 ids, counts = with_end(*encoder.encode(texts), end_id)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 #: Tab, line feed, vertical tab, form feed, carriage return and space.
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -72,6 +72,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray,
+                fold_case: bool = True) -> np.ndarray:
+    """Hashes of the bytes from each of ``begins`` to its end, both ascending.  With
+    ``fold_case``, A-Z count as a-z."""
+    hashes = np.empty(len(begins), np.uint64)
+    first = 0
+    while first < len(begins):  # a few megabytes at a time
+        low = begins[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, side="right")))
+        part = data[low:ends[last - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[_LOWER[part] if fold_case else part]
+                  * _power_table(_BASE, len(part)), out=sums[1:])
+        b, e = begins[first:last] - low, ends[first:last] - low
+        hashes[first:last] = (sums[e] - sums[b]) * _power_table(_BASE_INVERSE, len(part) + 1)[b]
+        first = last
+    return mix(hashes)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the number of the first
     word of each text (with the total as last entry).  Words are runs of bytes
@@ -87,18 +106,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[inner] |= solid[inner]
     ends[inner - 1] |= solid[inner - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = np.empty(len(begins), np.uint64)
-    first = 0
-    while first < len(begins):  # words are hashed a few megabytes at a time
-        low = begins[first]
-        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, side="right")))
-        part = data[low:ends[last - 1]]
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[part]] * _power_table(_BASE, len(part)), out=sums[1:])
-        b, e = begins[first:last] - low, ends[first:last] - low
-        hashes[first:last] = (sums[e] - sums[b]) * _power_table(_BASE_INVERSE, len(part) + 1)[b]
-        first = last
-    return mix(hashes), np.searchsorted(begins, at)
+    return span_hashes(data, begins, ends), np.searchsorted(begins, at)
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,21 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from damdamin.llm.texts import text_slices
-from damdamin.llm.tokens import load_tokenizer, word_encoder
+from damdamin.llm.tokens import load_tokenizer, piece_encoder
 
-CHUNK_CHARS = 20_000
-OVERLAP_CHARS = 200
+CHUNK_CHARS = 50_000
+OVERLAP_CHARS = 500
 
 
-def _word_ends(text: str, start: int, encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Where words end before white space in the chunk that begins at ``start``:
-    characters of the text, and how many tokens come before."""
+def _word_ends(text: str, start: int, encoding, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where words end before white space in the chunk that begins at ``start``, from
+    character ``low`` to ``high`` of the text, and how many of its tokens come before."""
     words = np.array(encoding.word_ids, dtype=float)
-    last = np.flatnonzero(words[1:] != words[:-1]) if len(words) else np.empty(0, np.int64)
-    ends = np.array([encoding.offsets[i][1] for i in last], dtype=np.int64) + start
-    fits = np.array([0 < e < len(text) and text[e].isspace() and not text[e - 1].isspace()
-                     for e in ends], dtype=bool)
-    return ends[fits], last[fits] + 1
+    ends = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)[:, 1] + start
+    last = np.flatnonzero((words[1:] != words[:-1]) & (ends[:-1] >= max(1, low))
+                          & (ends[:-1] <= min(high, len(text) - 1)))
+    fits = np.array([text[e].isspace() and not text[e - 1].isspace()
+                     for e in ends[last].tolist()], dtype=bool)
+    return ends[last][fits], last[fits] + 1
 
 
 def count_long_text(tokenizer, text: str, chunk: int = CHUNK_CHARS,
@@ -47,8 +48,9 @@ def count_long_text(tokenizer, text: str, chunk: int = CHUNK_CHARS,
         following = start + size
         after = tokenizer.encode(text[following:following + chunk + overlap],
                                  add_special_tokens=False)
-        left, left_tokens = _word_ends(text, start, encoding)
-        right, right_tokens = _word_ends(text, following, after)
+        shared = following, following + width
+        left, left_tokens = _word_ends(text, start, encoding, *shared)
+        right, right_tokens = _word_ends(text, following, after, *shared)
         _, i, j = np.intersect1d(left, right, return_indices=True)
         if len(i):
             total += int(left_tokens[i[0]]) - skipped
@@ -71,7 +73,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, chunk: int = CHUNK_CHARS,
     schema = docs.select(*kept).schema.add("n_bytes", "long").add("n_tokens", "long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, whole = word_encoder(tokenizer), load_tokenizer(tokenizer)
+        encoder, whole = piece_encoder(tokenizer), load_tokenizer(tokenizer)
         for batch in batches:
             n_bytes, n_tokens = np.zeros((2, batch.num_rows), np.int64)
             for first, end, texts in text_slices(batch.column("text")):

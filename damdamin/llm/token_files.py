@@ -23,7 +23,7 @@ from damdamin.llm.huffman import Code, code_lengths
 from damdamin.llm.ranges import with_ranges
 from damdamin.llm.storage import stored
 from damdamin.llm.texts import text_slices
-from damdamin.llm.tokens import load_tokenizer, word_encoder
+from damdamin.llm.tokens import load_tokenizer, piece_encoder
 
 ROWS_PER_RANGE = 2_000
 BLOCK_IDS = 1 << 18
@@ -38,7 +38,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int, width: str) -> DataFr
     """Blocks of ids as plain numbers: ``range_no``, ``start`` inside the range, ``doc_ids``,
     ``counts`` and ``ids``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         range_no, start, held = None, 0, []
 
         def block() -> pa.RecordBatch:
@@ -55,7 +55,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int, width: str) -> DataFr
 
         for batch in batches:
             ranges = batch.column("range_no").to_numpy()
-            for first, end, texts in text_slices(batch.column("text"), max_bytes=1_000_000):
+            for first, end, texts in text_slices(batch.column("text")):
                 ids, counts = with_end(*encoder.encode(texts), end_id)
                 ends = np.cumsum(counts)
                 cuts = np.flatnonzero(np.diff(ranges[first:end])) + 1
