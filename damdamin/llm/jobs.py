@@ -83,7 +83,7 @@ def pack_sequences(spark: SparkSession, tables_dir: str,
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A training order in which large sources weigh less than their size."""
     docs = documents(spark, tables_dir)
-    return mix(docs, natural_weights(docs))
+    return mix(docs, natural_weights(docs)).select("doc_id", "stream", "mix_slot", "mix_place")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from damdamin.llm.ranges import ROWS_PER_RANGE, with_running_totals
+from damdamin.llm.ranges import MAX_RANGES, ROWS_PER_RANGE, with_running_totals
 from damdamin.llm.storage import stored
 
 PERIOD = 1_000
+MAX_BLOCKS = 100_000
 #: The stream of all sources without a weight of their own.
 REST = "\x00rest"
 
@@ -70,34 +71,52 @@ def period_schedule(slots: dict[str, int], period: int = PERIOD) -> list[tuple[s
 
 def mix(docs: DataFrame, weights: dict[str, float], source: str = "source",
         block_bytes: int = 200_000) -> DataFrame:
-    """``doc_id``, ``stream``, ``mix_slot`` and ``mix_place`` for each row: documents sorted by slot and
-    place are mixed to the target ``weights`` (by source; a null source is ``""``).
-    Sources without a weight form one more stream, at the weight of the smallest given one.
+    """Every row of ``docs`` with its ``stream``, ``mix_slot`` and ``mix_place``: documents sorted by
+    slot and place are mixed to the target ``weights`` (by source; a null source is ``""``).
+    Sources without a weight form one more stream, at the smallest weight given.
 
-    Within a source, documents come in the order of a hash.  A document belongs to
-    the block in which it begins; null and empty texts count one byte."""
+    Within a source, documents come in the order of a hash of id and text.  A document
+    belongs to the block in which it begins; null and empty texts count one byte.  Blocks
+    grow with the table when they would be more than ``MAX_BLOCKS``."""
     stream = F.coalesce(source, F.lit(""))
     named = [s for s in weights if s != REST]
     if REST not in weights:
         weights = weights | {REST: min(weights.values(), default=1.0)}
+    stream = F.when(stream.isin(named), stream).otherwise(REST)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     size = F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")
-    thin = stored(docs.select("doc_id", F.when(stream.isin(named), stream).otherwise(REST)
-                              .alias("stream"), size.alias("size"),
-                              F.xxhash64("doc_id", "text").alias("shuffled")), "mixing-sizes")
+    thin = stored(docs.select(stream.alias("stream"), place.alias("place"), size.alias("size")),
+                  "mixing-sizes")
+    n_rows, n_bytes = thin.agg(F.count(F.lit(1)), F.sum("size")).first()
+    block_bytes = max(block_bytes, (n_bytes or 0) // MAX_BLOCKS)
     # Ranges of the hash split a source that holds most of the rows.
-    ranges = F.lit(thin.count() // ROWS_PER_RANGE + 1)
-    ranged = thin.withColumn("range_no", F.pmod(F.shiftright("shuffled", 20), ranges))
-    placed = with_running_totals(ranged, ["shuffled", "doc_id"], {"before": "size"},
-                                 within=("stream",))
+    n_ranges = min(MAX_RANGES, n_rows // ROWS_PER_RANGE + 1)
+    ranged = thin.withColumn("range_no", F.shiftright("place", 32) * n_ranges / F.lit(1 << 31))
+    blocks = (with_running_totals(ranged.withColumn("range_no", F.floor("range_no")), ["place"],
+                                  {"before": "size"}, within=("stream",))
+              .groupBy("stream", F.floor(F.col("before") / block_bytes).alias("number"))
+              .agg(F.min("place").alias("first")))
+    until = F.lead("first", 1, (1 << 63) - 1).over(Window.partitionBy("stream").orderBy("number"))
+
     slots = slots_per_period(weights)
     spark = docs.sparkSession
-    lengths = spark.createDataFrame(list(slots.items()), "stream string, per_period long")
-    schedule = spark.createDataFrame(period_schedule(slots),
-                                     "stream string, block long, slot long")
-    per_period = F.col("per_period")
-    return (placed.withColumn("number", F.floor(F.col("before") / block_bytes))
-            .join(F.broadcast(lengths), "stream")  # no more rows than a period has slots
-            .withColumn("block", F.pmod("number", per_period))
-            .join(F.broadcast(schedule), ["stream", "block"])
-            .select("doc_id", "stream", (F.floor(F.col("number") / per_period) * PERIOD + F.col("slot"))
-                    .alias("mix_slot"), F.pmod("before", F.lit(block_bytes)).alias("mix_place")))
+    per_period = F.create_map(*[F.lit(x) for item in slots.items() for x in item])[F.col("stream")]
+    schedule = spark.createDataFrame(period_schedule(slots), "stream string, block long, slot long")
+    # Blocks by the parts of the hash range that they touch, to look them up by.
+    table = (blocks.withColumn("until", until).withColumn("block", F.pmod("number", per_period))
+             .join(F.broadcast(schedule), ["stream", "block"])
+             .select("stream", "first", "until",
+                     (F.floor(F.col("number") / per_period) * PERIOD + F.col("slot")).alias("mix_slot"),
+                     F.explode(F.sequence(_part(F.col("first")), _part(F.col("until") - 1))).alias("part")))
+    names = [c for c in docs.columns if c not in ("stream", "mix_slot", "mix_place")]
+    rows = docs.select(F.struct(*names).alias("row"), stream.alias("stream"),
+                       place.alias("mix_place"))
+    at = F.col("mix_place")
+    return (rows.withColumn("part", _part(at))
+            .join(F.broadcast(table), ["stream", "part"])  # bounded by MAX_BLOCKS
+            .where((at >= F.col("first")) & (at < F.col("until")))
+            .select("row.*", "stream", "mix_slot", "mix_place"))
+
+
+def _part(place: Column) -> Column:
+    return F.shiftright(place, 53)  # 1,024 parts

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Tab, line feed, vertical tab, form feed, carriage return and space.
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -52,13 +52,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
     Null becomes the empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False),
+                     dtype=np.int64)
     first = 0
     while first < len(column):
         before = ends[first - 1] if first else 0
         end = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-        yield first, end, column.slice(first, end - first)
+        texts = column.slice(first, end - first).cast(pa.large_string())
+        yield first, end, pc.fill_null(texts, "")
         first = end
 
 
