@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents in an order that mixes sources at flattened weights."""
-    order = mix(docs, natural_weights(docs)).select("doc_id", "mix_slot", "mix_place")
-    return docs.join(order, "doc_id").orderBy("mix_slot", "mix_place", "doc_id").select(docs.columns)
+    mixed = mix(docs, natural_weights(docs))
+    return mixed.orderBy("mix_slot", "mix_place", "doc_id").select(docs.columns)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
