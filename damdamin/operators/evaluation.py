@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from damdamin.operators.encoding import MAX_CLASSES
 
 
 def _safe_div(a, b):
@@ -23,7 +22,7 @@ def _safe_div(a, b):
 def axis_labels(pred: DataFrame, labels, actual_col: str = "label") -> list:
     """Encoder labels plus any other non-null actual label seen."""
     seen = [r[0] for r in pred.select(actual_col).where(F.col(actual_col).isNotNull())
-            .distinct().limit(MAX_CLASSES + 1).collect()]
+            .distinct().collect()]
     return sorted(set(labels) | set(seen))
 
 
@@ -37,8 +36,9 @@ def confusion_matrix(pred: DataFrame, labels, actual_col: str = "label",
     cells = (pred.where(F.col(actual_col).isNotNull())
              .groupBy(F.col(actual_col).alias("actual"), F.col(pred_col).alias("predicted"))
              .agg(F.count(F.lit(1)).alias("n")))
-    grid = spark.createDataFrame([(a, p) for a in axes for p in axes],
-                                 "actual string, predicted string")
+    grid = (spark.createDataFrame([(axes,)], "axes array<string>")
+            .select("axes", F.explode("axes").alias("actual"))
+            .select("actual", F.explode("axes").alias("predicted")))
     full = grid.join(F.broadcast(cells), ["actual", "predicted"], "left").fillna(0, ["n"])
     row_total = F.sum("n").over(Window.partitionBy("actual"))
     return full.select("actual", "predicted", F.col("n").cast("long").alias("n"),

@@ -17,8 +17,6 @@ from damdamin.functions.text import explode_items
 
 DEFAULT_MIN_DF = 5
 DEFAULT_SIZE = 262144
-# Vocabulary tables up to this many rows are broadcast to the token scans.
-BROADCAST_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,7 @@ def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = D
 
 def _vocab_side(vocab: Vocabulary) -> DataFrame:
     t = vocab.table
-    return F.broadcast(t) if vocab.size <= BROADCAST_TERMS else t
+    return t
 
 
 def term_counts(docs: DataFrame, vocab: Vocabulary, key: str = "post_id",

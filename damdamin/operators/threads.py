@@ -33,7 +33,7 @@ def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = (links.join(known, links.parent_id == known.anc, "left")
              .select("post_id",
                      F.coalesce("parent_id", "post_id").alias("anc"),
-                     F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
+                     F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth"),
                      (F.col("parent_id").isNull() | F.col("_known").isNull()).alias("done"),
                      (F.col("parent_id").isNotNull() & F.col("_known").isNull()).alias("orphan")))
     state = state.checkpoint()

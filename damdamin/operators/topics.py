@@ -1,9 +1,7 @@
 """Topic assignment by whole-token keyword matches.
 
-A curated keyword list is small, so it is collected (under a size check)
-and matched inside each row with ``arrays_overlap``, one test per topic: no
-join and no shuffle.  A list beyond ``MAX_INLINE_KEYWORDS`` is matched with
-an ordinary join instead.
+The keyword list is curated by hand, so it is collected and matched inside each row
+with ``arrays_overlap``, one test per topic: no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from damdamin.functions import text as T
 
 OTHER = "other"
-MAX_INLINE_KEYWORDS = 20000
 
 
 def clean_keywords(keywords: DataFrame) -> DataFrame:
@@ -26,11 +23,9 @@ def clean_keywords(keywords: DataFrame) -> DataFrame:
             .distinct())
 
 
-def topic_arrays(keywords: DataFrame):
-    """{topic: [keywords]} when the list is small enough to inline, else None."""
-    rows = clean_keywords(keywords).limit(MAX_INLINE_KEYWORDS + 1).collect()
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        return None
+def topic_arrays(keywords: DataFrame) -> dict:
+    """{topic: [keywords]}"""
+    rows = clean_keywords(keywords).collect()
     by_topic = defaultdict(list)
     for r in rows:
         by_topic[r["topic"]].append(r["keyword"])
@@ -54,23 +49,10 @@ def tag_topics(docs: DataFrame, keywords: DataFrame, key: str = "post_id",
     match; other columns of ``docs`` are carried along.  With ``also``, every
     row of ``docs`` yields one more row with that topic (an overall group),
     from the same pass over ``docs``."""
-    by_topic = topic_arrays(keywords)
-    if by_topic is not None:
-        keep = [c for c in docs.columns if c != tokens_col]
-        topics = topics_column(tokens_col, by_topic)
-        if also is not None:
-            topics = F.concat(topics, F.array(F.lit(also)))
-        return T.explode_items(docs, keep, topics, "topic")
+    topics = topics_column(tokens_col, topic_arrays(keywords))
     if also is not None:
-        return (tag_topics(docs, keywords, key, tokens_col)
-                .unionByName(docs.drop(tokens_col).withColumn("topic", F.lit(also))))
-    kw = clean_keywords(keywords)
-    words = T.explode_items(docs, [key], F.array_distinct(F.col(tokens_col)), "keyword")
-    matched = words.join(kw, "keyword").select(key, "topic").distinct()
-    base = docs.drop(tokens_col)
-    hit = base.join(matched, key)
-    miss = base.join(matched.select(key), key, "left_anti").withColumn("topic", F.lit(OTHER))
-    return hit.unionByName(miss)
+        topics = F.concat(topics, F.array(F.lit(also)))
+    return T.explode_items(docs, [c for c in docs.columns if c != tokens_col], topics, "topic")
 
 
 def topic_cooccurrence(tagged: DataFrame, key: str = "post_id") -> DataFrame:

@@ -2,8 +2,8 @@
 one current row per post and report on the raw stream's quality.
 
 The current version of a post is its row with the greatest ``ingested_at``;
-ties go to the greatest ``edited_at`` (null lowest) and then to the smallest
-``text`` (null last).  It is computed with one ``groupBy(post_id)`` and
+ties go to the greatest ``edited_at`` and then to the smallest values of
+``TIE_COLUMNS``, in their order, null being lowest everywhere.  It is computed with one ``groupBy(post_id)`` and
 ``min_by`` over a sort key, so a post scraped millions of times is reduced on
 the map side (partial aggregation) before anything is shuffled.
 """
@@ -14,18 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from damdamin.functions.time import utc_date
+
 POST_COLUMNS = ("post_id", "channel_id", "parent_id", "author_handle", "platform", "lang",
                 "text", "created_at", "edited_at", "ingested_at", "likes", "shares")
 
 
-def version_order_key(ingested="ingested_at", edited="edited_at", text="text") -> Column:
-    """A struct whose minimum is the newest version (see module docstring)."""
+TIE_COLUMNS = ("text", "channel_id", "parent_id", "author_handle", "platform", "lang",
+               "created_at", "likes", "shares")
+
+
+def version_order_key(columns=POST_COLUMNS, of: str = "") -> Column:
+    """A struct whose minimum is the newest version (see module docstring), for rows
+    with the given columns; ``of`` is put before their names."""
+    ingested, edited = F.col(of + "ingested_at"), F.col(of + "edited_at")
     return F.struct(
-        (-F.unix_micros(F.col(ingested))).alias("ingest_desc"),
-        F.col(edited).isNull().alias("unedited"),
-        (-F.unix_micros(F.col(edited))).alias("edit_desc"),
-        F.col(text).isNull().alias("no_text"),
-        F.col(text).alias("text_asc"),
+        (-F.unix_micros(ingested)).alias("ingest_desc"),
+        edited.isNull().alias("unedited"),
+        (-F.unix_micros(edited)).alias("edit_desc"),
+        *[F.col(of + c).alias(c) for c in TIE_COLUMNS if c in columns],
     )
 
 
@@ -34,10 +40,7 @@ def current_posts(posts: DataFrame, columns=None) -> DataFrame:
     (all post columns by default).  Ask only for the columns you need: they
     are what the aggregation carries through the shuffle."""
     cols = [c for c in (columns or posts.columns) if c != "post_id"]
-    key_cols = ["ingested_at", "edited_at", "text"]
-    carried = cols + [k for k in key_cols if k not in cols]
-    best = F.min_by(F.struct(*[F.col(c) for c in carried]),
-                    version_order_key())
+    best = F.min_by(F.struct(*[F.col(c) for c in cols]), version_order_key())
     return (posts.groupBy("post_id")
             .agg(best.alias("v"))
             .select("post_id", *[F.col("v." + c).alias(c) for c in cols]))
@@ -56,7 +59,7 @@ def latest_post_versions(posts: DataFrame) -> DataFrame:
                                  version_order_key()).alias("v"),
                         F.min("ingested_at").alias("first_seen")))
     per_post = (per_version.groupBy("post_id")
-                .agg(F.min_by("v", version_order_key("v.ingested_at", "v.edited_at", "v.text"))
+                .agg(F.min_by("v", version_order_key(of="v."))
                      .alias("v"),
                      F.count(F.lit(1)).alias("n_versions"),
                      F.min("first_seen").alias("first_seen")))

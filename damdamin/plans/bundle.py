@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,7 @@ def save_bundle(model: SentimentModel, training_data: DataFrame, confusion: Data
         "labels": list(model.labels),
         "settings": model.settings,
         "parts": counts,
+        "stored_at": datetime.now(timezone.utc).isoformat(),
     }
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string") \
         .coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")

@@ -3,13 +3,13 @@ table and merge later scrapes into stored tables of current rows."""
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from damdamin.operators.merge import merge_newest, newest_per_key
 from damdamin.operators.versions import POST_COLUMNS, version_order_key
-from damdamin.plans.store import workspace
+from damdamin.plans.store import lasting_path, path_key
 from damdamin.sources import ingest as I
 from damdamin.sources.tables import table_path
 
@@ -17,7 +17,7 @@ from damdamin.sources.tables import table_path
 def ingest_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the posts table, quarantine bad rows (with a reason) and write
     the clean table partitioned by post_date under ``out_dir``."""
-    out = out_dir or workspace(spark, "ingest_posts", uuid.uuid4().hex)
+    out = out_dir or lasting_path(spark, "ingest", "posts", path_key(tables_dir))
     clean = I.ingest_posts(spark, table_path(tables_dir, "posts"), f"{out}/clean",
                            f"{out}/quarantine")
     return clean.select(*POST_COLUMNS, "post_date")
@@ -41,10 +41,11 @@ def upsert_post_predictions(spark: SparkSession, table_dir: str, batch: DataFram
     by one of a newer version.  Returns post_id, ingested_at, predicted,
     score.  The batch is reduced to one version per post before scoring, so
     superseded versions are never scored."""
+    order_key = partial(version_order_key, columns=PREDICTION_COLUMNS)
     newest = newest_per_key(batch.select("post_id", "ingested_at", "edited_at", "text"),
-                            "post_id", version_order_key())
+                            "post_id", order_key())
     scored = model.predict(newest).select(*PREDICTION_COLUMNS)
-    merged = merge_newest(spark, table_dir, scored, "post_id", version_order_key)
+    merged = merge_newest(spark, table_dir, scored, "post_id", order_key)
     return merged.select("post_id", "ingested_at", "predicted", "score")
 
 

@@ -12,14 +12,14 @@ from damdamin.operators.encoding import fit_label_encoder as fit_encoder
 from damdamin.operators.features import fit_vocabulary as fit_vocab
 from damdamin.operators.features import term_counts, tfidf_weights
 from damdamin.plans.sentiment import annotations, current, training_set
-from damdamin.plans.store import workspace
+from damdamin.plans.store import lasting_path, path_key
 
 
 def ingest_annotations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean annotations (one row per annotation_id, normalised valid label)
     written to ``<out_dir>/clean``; invalid labels, raw, to
     ``<out_dir>/quarantine``."""
-    out = out_dir or workspace(spark, "ingest", "annotations")
+    out = out_dir or lasting_path(spark, "ingest", "annotations", path_key(tables_dir))
     valid, invalid = L.split_valid_annotations(annotations(spark, tables_dir))
     invalid.write.mode("overwrite").parquet(f"{out}/quarantine")
     valid.select("annotation_id", "post_id", "annotator_id", "label", "confidence",

@@ -3,8 +3,6 @@ models on the post training set."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,71 +14,23 @@ from damdamin.operators.encoding import fit_label_encoder
 from damdamin.operators.features import fit_vocabulary, term_counts
 from damdamin.plans import sentiment as S
 from damdamin.plans.bundle import load_bundle, save_bundle
-from damdamin.plans.store import input_key, path_exists, workspace
-
-
-def _split(df: DataFrame, *names) -> DataFrame:
-    return df.where(F.col("split").isin(*names))
-
-
-def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("tokens", T.content_tokens("content"))
-
-
-def fit_model(train: DataFrame, family: str = M.NB, min_df: int = 5, alpha: float = 1.0,
-              reg: float = 0.01, max_iter: int = 50, binary: bool = False,
-              weighted: bool = False) -> M.SentimentModel:
-    """Fit encoder, vocabulary and one model family on training rows that
-    carry ``text``, ``content`` and ``label``."""
-    encoder = fit_label_encoder(train)
-    vocab = fit_vocabulary(_with_tokens(train), "tokens", min_df)
-    weight_col = None
-    if weighted:
-        train = D.with_class_weights(train, D.class_weights(train))
-        weight_col = "weight"
-    if family == M.NB:
-        model = M.fit_naive_bayes(train, encoder, vocab, alpha, binary=binary, weight_col=weight_col)
-    elif family == M.LR:
-        model = M.fit_logistic_regression(train, encoder, vocab, reg, max_iter, weight_col=weight_col)
-    elif family == M.SVM:
-        model = M.fit_linear_svm(train, encoder, vocab, reg, max_iter, weight_col=weight_col)
-    else:
-        raise ValueError(f"unknown model family {family!r}")
-    model.settings.update({"min_df": min_df})
-    return model
-
-
-def _fresh_bundle_path(spark: SparkSession, name: str) -> str:
-    return workspace(spark, "bundles", name, uuid.uuid4().hex)
-
-
-def train_and_store(training: DataFrame, bundle_path: str, **settings) -> tuple:
-    """Fit on the train split, test on the test split, store the bundle;
-    returns (model, confusion cells, part counts)."""
-    train = _split(training, "train")
-    model = fit_model(train, **settings)
-    pred = model.predict(_split(training, "test"))
-    cells = E.confusion_matrix(pred, model.labels)
-    counts = save_bundle(model, train, cells, bundle_path)
-    return model, training.sparkSession.read.parquet(f"{bundle_path}/confusion_matrix"), counts
+from damdamin.plans.store import stored_once
+from damdamin.plans.training import fit_model, split, train_and_store, with_tokens
 
 
 def family_bundle(spark: SparkSession, tables_dir: str, family: str, **settings):
     """A stored bundle of one family with fixed settings, trained on first use."""
-    path = workspace(spark, "bundles", family,
-                     input_key(tables_dir, S.TRAINING_INPUTS, sorted(settings.items())))
-    if not path_exists(spark, f"{path}/manifest"):
-        if path_exists(spark, path):
-            path = f"{path}-{uuid.uuid4().hex[:8]}"
-        train_and_store(S.training_set(spark, tables_dir), path, family=family, **settings)
-    return load_bundle(spark, path)
+    folder = S.result_folder(spark, tables_dir, f"fixed_{family}", S.TRAINING_INPUTS,
+                             sorted(settings.items()))
+    return load_bundle(spark, stored_once(spark, folder, "manifest", lambda path: train_and_store(
+        S.training_set(spark, tables_dir), path, family=family, **settings)))
 
 
 # -- naive Bayes and the stored sentiment bundle ------------------------------
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = S.training_set(spark, tables_dir)
-    train = _with_tokens(_split(training, "train"))
+    train = with_tokens(split(training, "train"))
     encoder = fit_label_encoder(train)
     vocab = fit_vocabulary(train, "tokens", 5)
     counts = term_counts(train, vocab)
@@ -96,15 +46,14 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, cells, _ = train_and_store(S.training_set(spark, tables_dir),
-                                  _fresh_bundle_path(spark, "sentiment_naive_bayes"))
-    return cells
+    """Confusion matrix of the sentiment bundle, trained and stored on first use."""
+    return S.sentiment_bundle(spark, tables_dir).confusion_matrix
 
 
 def save_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, counts = train_and_store(S.training_set(spark, tables_dir),
-                                   _fresh_bundle_path(spark, "sentiment_naive_bayes"))
-    return counts
+    """Rows of each table part of the stored sentiment bundle."""
+    parts = S.sentiment_bundle(spark, tables_dir).manifest["parts"]
+    return spark.createDataFrame(list(parts.items()), "artifact string, n_rows bigint")
 
 
 def load_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,13 +63,13 @@ def load_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = S.sentiment_bundle(spark, tables_dir)
-    return bundle.model.predict(_split(S.training_set(spark, tables_dir), "test"),
+    return bundle.model.predict(split(S.training_set(spark, tables_dir), "test"),
                                 keep_probabilities=True)
 
 
 def reload_bundle_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = load_bundle(spark, S.sentiment_bundle(spark, tables_dir).path)
-    test = _split(S.training_set(spark, tables_dir), "test")
+    test = split(S.training_set(spark, tables_dir), "test")
     return bundle.model.predict(test).select("post_id", "label", "predicted", "score")
 
 
@@ -144,7 +93,7 @@ def calibration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_tuning_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = S.sentiment_bundle(spark, tables_dir)
-    val = bundle.model.predict(_split(S.training_set(spark, tables_dir), "validation"),
+    val = bundle.model.predict(split(S.training_set(spark, tables_dir), "validation"),
                                keep_probabilities=True)
     return E.threshold_table(val, "negative", "p_negative").select(
         "threshold", "precision", "recall", "f1", "is_best")
@@ -163,8 +112,8 @@ def validate_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes over the (min_df, alpha) grid, fitted on train rows and
     scored on validation rows only."""
     training = S.training_set(spark, tables_dir)
-    train = _split(training, "train").persist()
-    val = _split(training, "validation").persist()
+    train = split(training, "train").persist()
+    val = split(training, "validation").persist()
     try:
         rows = []
         for order, (min_df, alpha) in enumerate(NB_GRID):
@@ -190,7 +139,7 @@ def validate_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, tables_dir: str, k: int = D.N_FOLDS) -> DataFrame:
     """k-fold estimate over train and validation rows: each fold scored by a
     model (encoder and vocabulary refitted) trained on the other folds."""
-    rows_all = _split(S.training_set(spark, tables_dir), "train", "validation").persist()
+    rows_all = split(S.training_set(spark, tables_dir), "train", "validation").persist()
     try:
         per_fold = []
         for f in range(k):
@@ -225,7 +174,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes on counts, on binary counts and the majority baseline,
     ranked by macro F1 on the test split."""
     training = S.training_set(spark, tables_dir)
-    train, test = _split(training, "train"), _split(training, "test")
+    train, test = split(training, "train"), split(training, "test")
     counts_model = S.sentiment_bundle(spark, tables_dir).model
     binary_model = fit_model(train, M.NB, binary=True)
     labels = counts_model.labels
@@ -241,13 +190,13 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = family_bundle(spark, tables_dir, M.LR, reg=0.01, max_iter=50, weighted=True)
-    test = _split(S.training_set(spark, tables_dir), "test")
+    test = split(S.training_set(spark, tables_dir), "test")
     return bundle.model.predict(test).select("post_id", "predicted", "score")
 
 
 def train_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = family_bundle(spark, tables_dir, M.SVM, reg=0.01, max_iter=50)
-    test = _split(S.training_set(spark, tables_dir), "test")
+    test = split(S.training_set(spark, tables_dir), "test")
     return bundle.model.predict(test).select("post_id", "predicted", "score")
 
 
@@ -258,16 +207,25 @@ FAMILY_GRIDS = {
 }
 
 
-def train_model_family(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def model_family_path(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the tuned bundle of each family and their comparison, made on
+    first use."""
+    folder = S.result_folder(spark, tables_dir, "train_model_family", S.TRAINING_INPUTS)
+    return stored_once(spark, folder, "comparison/_SUCCESS",
+                       lambda path: tune_families(S.training_set(spark, tables_dir), path))
+
+
+def train_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{model_family_path(spark, tables_dir)}/comparison")
+
+
+def tune_families(training: DataFrame, out: str) -> None:
     """Tune each family on the validation split, then score every tuned model
     and the majority baseline on the test split; store one bundle per family
     and the comparison table."""
-    out = out_dir or workspace(spark, "model_family", uuid.uuid4().hex)
-    training = S.training_set(spark, tables_dir)
-    train = _split(training, "train").persist()
-    val = _split(training, "validation").persist()
-    test = _split(training, "test")
+    train = split(training, "train").persist()
+    val = split(training, "validation").persist()
+    test = split(training, "test")
     results = []
     try:
         for family, grid in FAMILY_GRIDS.items():
@@ -294,14 +252,13 @@ def train_model_family(spark: SparkSession, tables_dir: str, out_dir: str | None
     finally:
         train.unpersist()
         val.unpersist()
-    return spark.read.parquet(f"{out}/comparison")
 
 
 def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current posts on which the stored naive Bayes and logistic regression
-    models disagree."""
+    """Current posts on which the stored naive Bayes model and the tuned logistic
+    regression disagree."""
     nb = S.sentiment_bundle(spark, tables_dir).model
-    lr = family_bundle(spark, tables_dir, M.LR, reg=0.01, max_iter=50, weighted=True).model
+    lr = load_bundle(spark, f"{model_family_path(spark, tables_dir)}/{M.LR}").model
     docs = S.current(spark, tables_dir, ["text"])
     nb_pred = nb.predict(docs).select("post_id", "text", F.col("predicted").alias("nb_predicted"),
                                       F.col("score").alias("nb_score"))

@@ -4,16 +4,15 @@ review-trained model."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from damdamin.functions.time import utc_date
 from damdamin.operators import dataset as D
 from damdamin.plans import sentiment as S
-from damdamin.plans.model_jobs import train_and_store
-from damdamin.plans.store import workspace
+from damdamin.plans.bundle import load_bundle
+from damdamin.plans.store import lasting_path, path_key, stored_once
+from damdamin.plans.training import train_and_store
 from damdamin.sources.tables import read_table
 
 REVIEW_COLUMNS = ("review_id", "business_id", "reviewer_handle", "rating", "title", "body",
@@ -32,7 +31,7 @@ def _valid_rating(col="rating"):
 def ingest_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean reviews to ``<out_dir>/clean``; impossible ratings (outside 1 to 5)
     to ``<out_dir>/quarantine``.  Null ratings and bodies are allowed."""
-    out = out_dir or workspace(spark, "ingest", "reviews")
+    out = out_dir or lasting_path(spark, "ingest", "reviews", path_key(tables_dir))
     r = reviews(spark, tables_dir)
     bad = F.col("rating").isNotNull() & ~_valid_rating()
     r.where(bad).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -161,7 +160,12 @@ def review_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "fold")
 
 
+def review_bundle(spark: SparkSession, tables_dir: str):
+    """The stored naive Bayes bundle of the reviews, trained on first use."""
+    folder = S.result_folder(spark, tables_dir, "train_review_model", ("reviews",))
+    return load_bundle(spark, stored_once(spark, folder, "manifest", lambda path: train_and_store(
+        review_training_set(spark, tables_dir), path)))
+
+
 def train_review_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = workspace(spark, "bundles", "review_naive_bayes", uuid.uuid4().hex)
-    _, cells, _ = train_and_store(review_training_set(spark, tables_dir), path)
-    return cells
+    return review_bundle(spark, tables_dir).confusion_matrix

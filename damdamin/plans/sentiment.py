@@ -5,29 +5,23 @@
                                                                       │
     current versions ─────────────────────────────────────> predictions (written, by post_date)
 
-Each written step lives under the session's workspace, keyed by its input
-tables and settings, so later jobs in the same session load the stored table
-or bundle instead of recomputing it, and every downstream job reads a short
+Each written step is kept in the warehouse folder, keyed by its input files and
+settings, so later jobs and sessions load the stored table or bundle instead of
+recomputing it, and every downstream job reads a short
 lineage.  ``score_posts`` and the analysis jobs never retrain.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from damdamin.functions import text as T
 from damdamin.operators import dataset as D
 from damdamin.operators import labels as L
-from damdamin.operators.encoding import fit_label_encoder
-from damdamin.operators.evaluation import confusion_matrix
-from damdamin.operators.features import DEFAULT_MIN_DF, DEFAULT_SIZE, fit_vocabulary
-from damdamin.operators.models import fit_naive_bayes
 from damdamin.operators.versions import current_posts, post_date
-from damdamin.plans.bundle import Bundle, load_bundle, save_bundle
-from damdamin.plans.store import input_key, path_exists, workspace
+from damdamin.plans.bundle import Bundle, load_bundle
+from damdamin.plans.store import input_key, lasting_path, stored_once
+from damdamin.plans.training import train_and_store
 from damdamin.sources.tables import read_table
 
 TRAINING_INPUTS = ("posts", "annotations")
@@ -57,58 +51,25 @@ def build_training_set(current_docs: DataFrame, agreed: DataFrame,
         "post_id", "text", "content", "label", "split", "fold")
 
 
-def _stored(spark: SparkSession, path: str, build, partition_by=None) -> DataFrame:
-    """Read a stored table, writing it first when absent."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df = build()
-        if partition_by:
-            # Rebalance on the partition column: adaptive execution gathers
-            # each day's rows into few files and splits days that are large.
-            df = df.hint("rebalance", partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+def result_folder(spark: SparkSession, tables_dir: str, name: str, inputs, *settings) -> str:
+    """Where a result made from the tables ``inputs`` is kept; each run that makes it writes a
+    folder of its own in there."""
+    return lasting_path(spark, name, input_key(spark, tables_dir, inputs, *settings))
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written training set of the post tables (built once per input)."""
-    path = workspace(spark, "training_set", input_key(tables_dir, TRAINING_INPUTS))
-    return _stored(spark, path, lambda: build_training_set(
-        current(spark, tables_dir, ["text"]), L.resolve_labels(annotations(spark, tables_dir))))
-
-
-def train_sentiment_model(training: DataFrame, bundle_path: str, min_df: int = DEFAULT_MIN_DF,
-                          size: int = DEFAULT_SIZE, alpha: float = 1.0) -> DataFrame:
-    """Fit encoder, vocabulary and naive Bayes on the train split, test on the
-    test split and store everything as a bundle.  Returns the confusion
-    matrix on the test split."""
-    train = training.where(F.col("split") == "train")
-    encoder = fit_label_encoder(train)
-    vocab = fit_vocabulary(train.withColumn("tokens", T.content_tokens("content")),
-                           "tokens", min_df, size)
-    model = fit_naive_bayes(train, encoder, vocab, alpha)
-    model.settings.update({"min_df": min_df, "size": size})
-    test_pred = model.predict(training.where(F.col("split") == "test"))
-    cells = confusion_matrix(test_pred, encoder.labels)
-    save_bundle(model, train, cells, bundle_path)
-    return training.sparkSession.read.parquet(f"{bundle_path}/confusion_matrix")
-
-
-def sentiment_bundle_path(spark: SparkSession, tables_dir: str) -> str:
-    return workspace(spark, "bundles", "sentiment_naive_bayes",
-                     input_key(tables_dir, TRAINING_INPUTS, DEFAULT_MIN_DF, 1.0))
+    folder = result_folder(spark, tables_dir, "training_set", TRAINING_INPUTS)
+    return spark.read.parquet(stored_once(spark, folder, "_SUCCESS", lambda path: build_training_set(
+        current(spark, tables_dir, ["text"]), L.resolve_labels(annotations(spark, tables_dir)))
+        .write.parquet(path)))
 
 
 def sentiment_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
     """The stored naive Bayes bundle of the post tables, trained on first use."""
-    path = sentiment_bundle_path(spark, tables_dir)
-    if not path_exists(spark, f"{path}/manifest"):
-        if path_exists(spark, path):
-            path = f"{path}-{uuid.uuid4().hex[:8]}"
-        train_sentiment_model(training_set(spark, tables_dir), path)
-    return load_bundle(spark, path)
+    folder = result_folder(spark, tables_dir, "train_sentiment_model", TRAINING_INPUTS)
+    return load_bundle(spark, stored_once(spark, folder, "manifest", lambda path: train_and_store(
+        training_set(spark, tables_dir), path)))
 
 
 def score_posts(bundle: Bundle, docs: DataFrame) -> DataFrame:
@@ -123,6 +84,9 @@ def post_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written predictions table (post_id, predicted, score, post_date),
     partitioned by post_date; scored once per input and bundle."""
     bundle = sentiment_bundle(spark, tables_dir)
-    path = workspace(spark, "predictions", input_key(tables_dir, TRAINING_INPUTS, bundle.path))
+    folder = result_folder(spark, tables_dir, "predictions", TRAINING_INPUTS, bundle.path)
     docs = current(spark, tables_dir, ["text", "created_at", "ingested_at"])
-    return _stored(spark, path, lambda: score_posts(bundle, docs), partition_by="post_date")
+    # Rebalanced on the partition column: adaptive execution gathers each day's
+    # rows into few files and splits days that are large.
+    return spark.read.parquet(stored_once(spark, folder, "_SUCCESS", lambda path: score_posts(
+        bundle, docs).hint("rebalance", "post_date").write.partitionBy("post_date").parquet(path)))

@@ -4,7 +4,10 @@ WITH cur AS (
     SELECT * EXCLUDE (_rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY post_id
-            ORDER BY ingested_at DESC, edited_at DESC NULLS LAST, text ASC NULLS LAST) AS _rn
+            ORDER BY ingested_at DESC, edited_at DESC NULLS LAST,
+                text NULLS FIRST, channel_id, parent_id NULLS FIRST, author_handle NULLS FIRST,
+                platform, lang NULLS FIRST, created_at NULLS FIRST, likes NULLS FIRST,
+                shares NULLS FIRST) AS _rn
         FROM posts)
     WHERE _rn = 1),
 ann AS (

@@ -1,9 +1,10 @@
 """Where jobs keep the tables and models they write.
 
-Everything lives under the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster is a shared file system that
-survives the loss of executors.  Only a local session without that setting
-gets a fresh private folder.
+Results that later sessions reuse (clean tables, training sets, model bundles,
+predictions) lie in the warehouse folder (``spark.sql.warehouse.dir``), keyed by the
+files they were made from.  Working files of one run lie in the checkpoint folder
+(``spark.checkpoint.dir``).  On a cluster both are on a shared file system.  Only a
+local session without a checkpoint folder gets a fresh private one.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+#: Part of every key; raise it when the rules that make stored results change.
+STORE_VERSION = 1
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -37,19 +43,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def input_key(tables_dir: str, names, *settings) -> str:
-    """A short id for a set of input tables (path, size and modification time
-    where the path is local) plus settings, so stored results are reused only
-    for the same inputs."""
-    h = hashlib.sha1()
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later sessions with the same warehouse folder find again."""
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "damdamin", *parts])
+
+
+def all_completed(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """The folders in ``folder`` that hold ``marker``, which is written last; those of
+    interrupted runs are passed over."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(s.getPath().toString() for s in fs.listStatus(path)) if fs.exists(path) else []
+    return [f for f in found if path_exists(spark, f"{f}/{marker}")]
+
+
+def stored_once(spark: SparkSession, folder: str, marker: str, build) -> str:
+    """The path of a completed result in ``folder``; ``build(path)`` makes it if there is none."""
+    found = all_completed(spark, folder, marker)
+    if found:
+        return found[0]
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build(path)
+    return path
+
+
+def path_key(tables_dir: str) -> str:
+    """A short id of a tables folder, whatever it holds."""
     base = tables_dir.rstrip("/")
-    h.update(os.path.abspath(base).encode() if "://" not in base else base.encode())
-    for n in sorted(names):
-        p = f"{base}/{n}.parquet"
-        h.update(n.encode())
-        if os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-    for s in settings:
-        h.update(repr(s).encode())
-    return h.hexdigest()[:16]
+    return hashlib.sha1((base if "://" in base else os.path.abspath(base)).encode()).hexdigest()[:16]
+
+
+def input_key(spark: SparkSession, tables_dir: str, names, *settings) -> str:
+    """A short id for settings and the files of input tables (path, size and modification
+    time), so that a stored result is reused only for the same inputs."""
+    paths = [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in sorted(names)]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                           .cast("decimal(38,0)"))).first())
+    return hashlib.sha1(repr((STORE_VERSION, *files, settings)).encode()).hexdigest()[:16]

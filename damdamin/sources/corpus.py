@@ -9,6 +9,7 @@ back byte for byte; the writers quote and escape accordingly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv", "json")
@@ -45,7 +46,12 @@ def read_corpus(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
             .option("emptyValue", "").option("mode", "FAILFAST")
     elif fmt == "json":
         reader = reader.option("mode", "FAILFAST").option("encoding", "UTF-8")
-    return reader.format(fmt).load(path)
+    rows = reader.format(fmt).load(path)
+    if fmt == "parquet":
+        return rows
+    # Text formats only parse the columns that a query uses.  This filter, which always
+    # holds, uses them all, so that a malformed field fails every query.
+    return rows.where(F.hash(*rows.columns) >= -2**31)
 
 
 def write_corpus(df: DataFrame, path: str, fmt: str) -> None:

@@ -30,6 +30,8 @@ SCHEMAS = {
         "keyword_id bigint, topic string, keyword string, added_on date"),
 }
 
+BYTES_PER_TASK = 500_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -39,16 +41,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table from ``<tables_dir>/<name>.parquet`` with its declared
     schema.
 
-    A table stored as fewer splits than the cluster has cores (a small file
-    with a single row group) is spread round-robin over the default
-    parallelism, so per-row text work before the first shuffle does not run
-    in one task.  Large tables already have many splits and are left as
-    read."""
+    A table of several megabytes in few splits (one large row group) is spread over more
+    tasks, so that text work before the first shuffle does not run in one.  Small tables,
+    and tables that already have about as many splits as cores, are left as read."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    if tasks >= 4 * df.rdd.getNumPartitions():
+        df = df.repartition(tasks)
     return df

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import tables_root
+from table_checks import tables_root
 from pyspark.sql import functions as F
 
 from damdamin.functions import text as T
