@@ -84,7 +84,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
                  .select("text_key", "at").distinct()
                  .groupBy("text_key").agg(F.collect_list("at").alias("cut")), "cut-lines")
     whole = docs.select(F.struct(*names).alias("doc"), text_key.alias("text_key"))
-    joined = whole.join(cut, "text_key", "left").withColumn("text", F.col("doc.text"))
+    # Cut lines grow with the table, so they are merged at every size, never broadcast.
+    joined = whole.join(cut.hint("merge"), "text_key", "left").withColumn("text", F.col("doc.text"))
     kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.array_contains("cut", i))
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(
