@@ -18,6 +18,10 @@ MAX_CLASSES = 1000
 UNKNOWN_POLICIES = ("error", "skip", "keep")
 
 
+class NothingToLearn(ValueError):
+    """The training rows have fewer than two labels or no frequent term."""
+
+
 @dataclass(frozen=True)
 class LabelEncoder:
     labels: tuple
@@ -67,5 +71,5 @@ def fit_label_encoder(train: DataFrame, label_col: str = "label") -> LabelEncode
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} distinct labels in column {label_col!r}")
     if len(labels) < 2:
-        raise ValueError(f"need at least two classes to train, found {labels}")
+        raise NothingToLearn(f"need at least two classes to train, found {labels}")
     return LabelEncoder(tuple(labels))

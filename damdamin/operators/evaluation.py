@@ -107,6 +107,30 @@ def summary_metrics(pred: DataFrame, labels, actual_col: str = "label",
                       macro.alias("macro_f1"))
 
 
+def grouped_metrics(pred: DataFrame, by, labels=None, actual_col: str = "label",
+                    pred_col: str = "predicted") -> DataFrame:
+    """Per group: n, accuracy and macro F1, which is the mean F1 over ``labels`` or, without
+    them, over the actual labels of the group.  Rows are counted into (group, actual,
+    predicted) cells first."""
+    by = list(by)
+    cells = (pred.where(F.col(actual_col).isNotNull())
+             .groupBy(*by, F.col(actual_col).alias("_a"), F.col(pred_col).alias("_p"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    none, n = F.lit(0).cast("long"), F.col("_n")
+    hit = F.when(F.col("_a") == F.col("_p"), n).otherwise(none)
+    sides = F.array(
+        F.struct(F.col("_a").alias("l"), n.alias("actual"), none.alias("predicted"), hit.alias("hit")),
+        F.struct(F.col("_p").alias("l"), none.alias("actual"), n.alias("predicted"), none.alias("hit")))
+    per = (cells.select(*by, F.explode(sides).alias("_s")).groupBy(*by, F.col("_s.l").alias("_l"))
+           .agg(*[F.sum(f"_s.{c}").alias(f"_{c}") for c in ("actual", "predicted", "hit")]))
+    f1 = 2 * F.col("_hit") / (F.col("_actual") + F.col("_predicted"))
+    macro = F.avg(F.when(F.col("_actual") > 0, f1)) if labels is None else \
+        F.sum(F.when(F.col("_l").isin(*labels), f1).otherwise(0.0)) / len(labels)
+    return per.groupBy(*by).agg(F.sum("_actual").alias("n"),
+                                (F.sum("_hit") / F.sum("_actual")).alias("accuracy"),
+                                macro.alias("macro_f1"))
+
+
 def calibration_report(pred: DataFrame, actual_col: str = "label", pred_col: str = "predicted",
                        score_col: str = "score") -> DataFrame:
     """Reliability table: per probability bin of width 0.1 (score 1.0 in the

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from damdamin.functions.text import explode_items
+from damdamin.operators.encoding import NothingToLearn
 
 DEFAULT_MIN_DF = 5
 DEFAULT_SIZE = 262144
@@ -67,8 +68,8 @@ def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = D
     finally:
         df.unpersist()
     if not rows:
-        raise ValueError("empty vocabulary: no term reaches min_df "
-                         f"{min_df} in {n_docs} training documents")
+        raise NothingToLearn("empty vocabulary: no term reaches min_df "
+                             f"{min_df} in {n_docs} training documents")
     import math
     terms = tuple(r["term"] for r in rows)
     idf = tuple(math.log((n_docs + 1) / (r["doc_freq"] + 1)) for r in rows)

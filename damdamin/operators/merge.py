@@ -1,12 +1,13 @@
 """Keyed merges into stored tables: keep the newest version of each key.
 
-A stored table is partitioned by a hash bucket of its key.  A merge reads
-only the buckets the batch touches, picks the newest row per key among the
-stored and the incoming rows, and overwrites just those buckets (dynamic
-partition overwrite).  The merged rows are checkpointed before the write, so
-the job never reads a folder while overwriting it, and its lineage is cut.
-Merging is idempotent: replaying a batch leaves the table unchanged.  It
-never deletes a key.
+A stored table is partitioned by ranges of its integer key.  Ids are given out in
+order, so a batch of new rows touches the last ranges and those of the few older rows
+it updates.  A merge reads only these, picks the newest row per key among the stored
+and the incoming rows, and overwrites just those ranges (dynamic partition overwrite);
+a large range is written by several tasks.  The merged rows are checkpointed before the
+write, so the job never reads a folder while overwriting it, and its lineage is cut.
+Merging is idempotent: replaying a batch leaves the table unchanged.  It never deletes
+a key.
 """
 
 from __future__ import annotations
@@ -14,14 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from damdamin.plans.store import path_exists
+from damdamin.plans.store import checkpointed, path_exists
 
-BUCKET_COL = "bucket"
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+RANGE_COL = "key_range"
+#: Ids per partition.  Where ids are sparse, choose as many as hold some gigabytes of rows.
+IDS_PER_RANGE = 10_000_000
 
 
 def newest_per_key(rows: DataFrame, key: str, order_key: Column) -> DataFrame:
@@ -33,21 +31,23 @@ def newest_per_key(rows: DataFrame, key: str, order_key: Column) -> DataFrame:
 
 
 def merge_newest(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
-                 order_key, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 order_key, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Merge ``batch`` into the table at ``table_dir`` (created on first use),
     keeping per key the row least by ``order_key`` (a function of a
-    DataFrame's columns returning a sortable Column).  Returns the table."""
-    incoming = batch.withColumn(BUCKET_COL, key_bucket(key, n_buckets))
+    DataFrame's columns returning a sortable Column).  Returns the table.  Every merge
+    into a table must use the same ``ids_per_range``."""
+    key_range = F.floor(F.col(key) / ids_per_range).cast("long")
+    incoming = batch.withColumn(RANGE_COL, key_range)
     if path_exists(spark, table_dir):
         stored = spark.read.parquet(table_dir)
-        touched = incoming.select(BUCKET_COL).distinct()
-        # Only the buckets that receive rows are read and rewritten.
-        affected = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
+        touched = incoming.select(RANGE_COL).distinct()
+        # Only the ranges that receive rows are read and rewritten.
+        affected = stored.join(F.broadcast(touched), RANGE_COL, "left_semi")
         rows = affected.unionByName(incoming.select(*stored.columns))
     else:
         rows = incoming
-    merged = newest_per_key(rows, key, order_key()).checkpoint()
-    (merged.repartition(BUCKET_COL).write
+    merged = checkpointed(newest_per_key(rows, key, order_key()))
+    (merged.hint("rebalance", RANGE_COL).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(table_dir))
+     .partitionBy(RANGE_COL).parquet(table_dir))
     return spark.read.parquet(table_dir)

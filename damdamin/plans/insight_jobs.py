@@ -169,6 +169,33 @@ def distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
         "term", "c_neg", "c_pos", "log_odds", "side")
 
 
+def opinion_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split a topic's monthly change in negativity into authors who changed their minds and
+    a change of who is posting.
+
+    Each author counts once per topic and month, with the share of their posts predicted
+    negative.  Posts are reduced to those shares before any window, so neither a busy author
+    nor a large topic meets in one task as posts."""
+    scored = scored_posts(spark, tables_dir, ["author_handle"], keep_tokens=True) \
+        .where(F.col("author_handle").isNotNull())
+    tagged = _tagged(scored.select("post_id", "author_handle", "predicted", "tokens",
+                                   F.trunc("post_date", "month").alias("month")), spark, tables_dir)
+    authors = tagged.groupBy("topic", "month", "author_handle").agg(
+        F.avg((F.col("predicted") == "negative").cast("double")).alias("neg"))
+
+    def month_before(column, *by):
+        w = Window.partitionBy(*by).orderBy("month")
+        return F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag(column).over(w))
+
+    shift = F.col("neg") - month_before("neg", "topic", "author_handle")
+    months = (authors.withColumn("shift", shift).groupBy("topic", "month")
+              .agg(F.count(F.lit(1)).alias("n_authors"), F.count("shift").alias("n_returning"),
+                   F.avg("neg").alias("neg_mean"), F.avg("shift").alias("change_returning")))
+    return (months.withColumn("change", F.col("neg_mean") - month_before("neg_mean", "topic"))
+            .select("topic", "month", "n_authors", "n_returning", "neg_mean", "change",
+                    "change_returning", (F.col("change") - F.col("change_returning")).alias("change_mix")))
+
+
 def author_activity(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     scored = scored_posts(spark, tables_dir, ["author_handle", "channel_id"]) \
         .where(F.col("author_handle").isNotNull())

@@ -36,8 +36,12 @@ def annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
-    """Current version of every post, with the requested columns."""
-    return current_posts(posts(spark, tables_dir), columns)
+    """Current version of every post, with the requested columns; worked out and written
+    once per input, so that jobs do not sort all posts again."""
+    folder = result_folder(spark, tables_dir, "current_posts", ("posts",))
+    stored = spark.read.parquet(stored_once(spark, folder, "_SUCCESS", lambda path: current_posts(
+        posts(spark, tables_dir)).write.parquet(path)))
+    return stored.select("post_id", *[c for c in columns or stored.columns if c != "post_id"])
 
 
 def build_training_set(current_docs: DataFrame, agreed: DataFrame,

@@ -36,6 +36,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
+def checkpointed(df):
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    workspace(df.sparkSession)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
