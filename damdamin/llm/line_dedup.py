@@ -1,14 +1,14 @@
 """Removal of boilerplate lines that many sites share.
 
-A line is boilerplate when it stands on at least ``min_sites`` distinct sites
-and in ever new surroundings: among its occurrences, the lines before it and
-the lines after it each vary at least by ``min_variety`` (distinct neighbours
-per occurrence).  The second condition spares the lines of documents that were
-copied as a whole from site to site, whose neighbours are always the same.
+A line is boilerplate when it stands on at least ``min_sites`` distinct sites.
+A document that was copied from site to site counts once, for one of its sites,
+also if the copies were edited a little: so its own lines are spared, wherever
+boilerplate stands in a text and however many lines it has.
 
-Both spreads are estimated with HyperLogLog sketches, which merge by
-aggregation, so no (line, site) pairs are gathered.  Lines whose estimate lies
-close to a threshold are counted exactly.  Everything is DataFrame operations.
+Copies are told by sketches: the ``SKETCH_SIZE`` lowest hashes of a text's runs of three
+words.  Each hash names the first text that has it, and a text of which at least
+``COPIED`` of the hashes name the same text is a copy of that one.  Everything is
+DataFrame operations.
 
 Null and empty texts stay as they are.  Blank lines are never boilerplate.  A
 null site counts as one site.  A text that is all boilerplate becomes empty;
@@ -22,65 +22,65 @@ from pyspark.sql import functions as F
 
 from damdamin.llm.storage import stored
 
-SKETCH_LOG2_SIZE = 11
-#: Estimates within this share of a threshold are replaced by exact counts;
-#: about five standard errors of a sketch of 2,048 registers.
-NEAR = 0.1
+SKETCH_SIZE = 32
+#: Texts that share 80 % of their runs have about 89 % of their sketches in common.
+COPIED = 2 / 3
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int, min_variety: float) -> DataFrame:
-    """``line`` (hash), ``n_lines`` and ``n_sites`` of every boilerplate line, from one
-    row per occurrence: ``line``, ``site``, ``before`` and ``after`` (hashes)."""
-    frequent = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_lines"))
-                .where(F.col("n_lines") >= min_sites))
-    counted = {"n_sites": "site", "n_before": "before", "n_after": "after"}
-    sketched = (lines.join(frequent.select("line"), "line").groupBy("line")
-                .agg(F.count(F.lit(1)).alias("n_lines"),
-                     *[F.hll_sketch_agg(c, F.lit(SKETCH_LOG2_SIZE)).alias(n)
-                       for n, c in counted.items()])
-                .select("line", "n_lines", *[F.hll_sketch_estimate(n).alias(n) for n in counted]))
-    least = {"n_sites": F.lit(float(min_sites)), "n_before": min_variety * F.col("n_lines"),
-             "n_after": min_variety * F.col("n_lines")}
+def text_sites(texts: DataFrame) -> DataFrame:
+    """``text_key`` of every distinct text and the one ``site`` that it counts for, which
+    copies have in common, from rows of ``text_key``, ``site`` (hashes) and ``sketch``."""
+    # Of several sites, any one may stand for a text, but not the same for all texts.
+    site = F.min(F.col("site").bitwiseXOR(F.col("text_key"))).bitwiseXOR(F.col("text_key"))
+    distinct = stored(texts.groupBy("text_key", "sketch").agg(site.alias("site")), "distinct-texts")
+    hashes = distinct.select("text_key", F.explode("sketch").alias("hash"))
+    first = (hashes.groupBy("hash").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))
+             .where(F.col("first") < F.col("last")).select("hash", "first"))
+    named = hashes.join(first, "hash").groupBy("text_key", "first").agg(F.count(F.lit(1)).alias("n"))
+    copies = (distinct.select("text_key", F.size("sketch").alias("size")).join(named, "text_key")
+              .where((F.col("n") >= COPIED * F.col("size")) & (F.col("first") != F.col("text_key")))
+              .select("text_key", "first"))
+    originals = distinct.select(F.col("text_key").alias("first"), F.col("site").alias("first_site"))
+    return (distinct.select("text_key", "site")
+            .join(copies.join(originals, "first").select("text_key", "first_site"), "text_key", "left")
+            .select("text_key", F.coalesce("first_site", "site").alias("site")))
 
-    def all_at_least(factor: float) -> Column:
-        passed = F.lit(True)
-        for name, value in least.items():
-            passed = passed & (F.col(name) >= factor * value)
-        return passed
 
-    sketched = stored(sketched.where(all_at_least(1 - NEAR)), "line-spread")
-    clear = sketched.where(all_at_least(1 + NEAR))
-    near = sketched.where(~all_at_least(1 + NEAR))
-    # Distinct values first, then one count per line: a line on every page is
+def boilerplate_lines(lines: DataFrame, sites: DataFrame, min_sites: int) -> DataFrame:
+    """``line`` (hash) and ``n_sites`` of every boilerplate line, from one row per
+    occurrence (``line``, ``text_key``) and the texts' ``sites``."""
+    frequent = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_lines"))
+                .where(F.col("n_lines") >= min_sites))
+    # Distinct sites first, then one count per line: a line on every page is
     # reduced before each shuffle.
-    close = lines.join(near.select("line", "n_lines"), "line")
-    exact = near.select("line", "n_lines")
-    for name, column in counted.items():
-        exact = exact.join(close.select("line", column).distinct().groupBy("line")
-                           .agg(F.count(column).alias(name)), "line")
-    return clear.select("line", "n_lines", "n_sites").unionByName(
-        exact.where(all_at_least(1)).select("line", "n_lines", "n_sites"))
+    return (lines.join(frequent.select("line"), "line").join(sites, "text_key")
+            .select("line", "site").distinct()
+            .groupBy("line").agg(F.count(F.lit(1)).alias("n_sites"))
+            .where(F.col("n_sites") >= min_sites))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                       min_variety: float = 1 / 3) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """Every row of ``docs`` with boilerplate lines cut from ``text``, and two
     columns more: ``n_lines`` it had and ``n_removed`` (0 for null texts)."""
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     text_key = F.xxhash64("text")
     hashes = F.transform(_lines(F.col("text")), lambda x: F.when(F.trim(x) != "", F.xxhash64(x)))
-    placed = F.transform("hashes", lambda x, i: F.struct(
-        i.alias("at"), x.alias("line"), F.coalesce(F.get("hashes", i - 1), F.lit(0)).alias("before"),
-        F.coalesce(F.get("hashes", i + 1), F.lit(0)).alias("after")))
-    lines = stored(
-        docs.select(text_key.alias("text_key"), F.xxhash64(site).alias("site"),
-                    hashes.alias("hashes"))
-        .select("text_key", "site", F.inline(placed)).where(F.col("line").isNotNull()), "lines")
-    cut = stored(lines.join(boilerplate_lines(lines, min_sites, min_variety), "line")
+    runs = F.transform("words", lambda x, i: F.xxhash64(
+        x, F.get("words", i + 1), F.get("words", i + 2)))
+    sketch = F.array_distinct(F.slice(F.sort_array(runs), 1, SKETCH_SIZE))
+    texts = stored(
+        docs.where(F.col("text").isNotNull())
+        .select(text_key.alias("text_key"), F.xxhash64(site).alias("site"), hashes.alias("hashes"),
+                F.split("text", r"\s+").alias("words"))
+        .select("text_key", "site", "hashes", sketch.alias("sketch")), "line-hashes")
+    lines = texts.select("text_key", F.posexplode("hashes").alias("at", "line")).where(
+        F.col("line").isNotNull())
+    boilerplate = boilerplate_lines(lines, text_sites(texts), min_sites)
+    cut = stored(lines.join(boilerplate, "line")
                  .select("text_key", "at").distinct()
                  .groupBy("text_key").agg(F.collect_list("at").alias("cut")), "cut-lines")
     whole = docs.select(F.struct(*names).alias("doc"), text_key.alias("text_key"))

@@ -106,6 +106,30 @@ def test_lines_of_many_sites_go_and_copied_documents_stay(spark):
         assert rows[i]["n_removed"] == (i < 36) and rows[i]["range_no"] == 7
 
 
+def test_boilerplate_goes_wherever_it_stands_and_edited_copies_stay(spark):
+    rng = random.Random(6)
+    sites = [f"site{i}" for i in range(12)]
+    block = "Home | News | Contact\nTerms of use\nAll prices include tax"
+
+    def own():
+        return "\n".join(prose(rng, 20) for _ in range(3))
+    shapes = ["Welcome to our site\n{}", "{}\nAll rights reserved.", "{}\n\nShare this page\n\n{}",
+              "{}\n" + block + "\n{}"]
+    cases = [(shape.format(a, b), shape.format(a, b).replace(shape.replace("{}", "").strip("\n"), ""), n)
+             for shape, n in zip(shapes, (1, 1, 1, 3)) for _ in sites for a, b in [(own(), own())]]
+    article = [prose(rng, 12) for _ in range(30)]
+    for _ in range(60):  # each copy with three lines of its own
+        copy = article.copy()
+        for i in rng.sample(range(30), 3):
+            copy[i] = prose(rng, 12)
+        cases.append(("\n".join(copy), "\n".join(copy), 0))
+    docs = documents(spark, [text for text, _, _ in cases], sites)
+    rows = {r["doc_id"]: r for r in remove_boilerplate(docs).collect()}
+    for i, (_, kept, n) in enumerate(cases):
+        assert rows[i]["n_removed"] == n
+        assert rows[i]["text"].split() == kept.split()
+
+
 def brute_force_components(texts, n, percent=80):
     sets = []
     for text in texts:
