@@ -4,116 +4,148 @@ Each source is cut into blocks of about the same number of bytes.  As in Pfair
 scheduling, the j-th block of a source with weight w may take a slot from time
 floor(j / w) on and must have it by ceil((j + 1) / w).  Giving each slot to the released
 block with the earliest deadline meets all deadlines, so at any time every source
-is less than one block away from its target share.
+is less than one block away from its target share.  When a source ends, its slots
+stay empty, and the others keep their proportions.
 
-Weights are rounded to whole slots of a period, after which the schedule
-repeats; one period is worked out, and a block's slot follows from its number.
-No row is dropped or repeated.  When a source ends, its slots stay empty, and
-the others keep their proportions.
+Up to ``MAX_STREAMS`` sources are scheduled one by one.  All smaller ones, of a few
+blocks at most, share a stream that has the sum of their weights.  Inside it, each
+source's documents are spread evenly over the time that the source lasts at its own
+weight.  No row is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable
+from fractions import Fraction
+from math import ceil, floor
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from damdamin.llm.ranges import MAX_RANGES, ROWS_PER_RANGE, with_running_totals
 from damdamin.llm.storage import stored
 
-PERIOD = 1_000
+MAX_STREAMS = 10_000
 MAX_BLOCKS = 100_000
-#: The stream of all sources without a weight of their own.
+#: The stream of all sources without a stream of their own.
 REST = "\x00rest"
+PLACES = 1 << 63
 
 
-def natural_weights(docs: DataFrame, source: str = "source", exponent: float = 0.7,
-                    max_sources: int = PERIOD // 4) -> dict[str, float]:
-    """Weights that flatten the sources' sizes: bytes of text to a power below 1.
-    The largest ``max_sources`` sources get a weight each, all others share one."""
-    sizes = docs.groupBy(F.coalesce(source, F.lit("")).alias("stream")).agg(
-        F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "stream").limit(max_sources).collect()
-    weights = {r["stream"]: float(r["size"]) ** exponent for r in largest}
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(r["size"] for r in largest)
-    return weights | ({REST: float(rest) ** exponent} if rest > 0 else {})
-
-
-def slots_per_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots that come closest to the weights: at least one each, largest
-    remainders first."""
-    if any(w <= 0 for w in weights.values()) or len(weights) > period:
-        raise ValueError("weights must be positive, and no more than the period has slots")
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_remainder[:period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+def natural_weights(docs: DataFrame, source: str = "source", exponent: float = 0.7) -> DataFrame:
+    """``stream`` and ``weight`` of every source, which flatten the sources' sizes: bytes of
+    text to a power below 1."""
+    size = F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long"))
+    return docs.groupBy(F.coalesce(source, F.lit("")).alias("stream")).agg(
+        F.pow(size.cast("double"), F.lit(exponent)).alias("weight"))
+
+
+def windows(numbers: Iterable[int], weight: Fraction) -> list[tuple[int, int]]:
+    """Release and deadline of a source's blocks; ``weight`` is its share of all slots."""
+    return [(floor(j / weight), ceil((j + 1) / weight)) for j in numbers]
+
+
+def rest_windows(begins: list[Fraction], end: Fraction, weight: Fraction) -> list[tuple[int, int]]:
+    """The same for blocks that begin at given times, but never faster than ``weight`` allows."""
+    found, at = [], Fraction(0)
+    for begin, until in zip(begins, [*begins[1:], end]):
+        begin = max(begin, at)
+        at = max(until, begin + 1 / weight)
+        found.append((floor(begin), ceil(at)))
+    return found
 
 
-def period_schedule(slots: dict[str, int], period: int = PERIOD) -> list[tuple[str, int, int]]:
-    """(source, block, slot) for one period, earliest deadline first."""
-    releases = sorted((k * period // n, -(-(k + 1) * period // n), s, k)
-                      for s, n in slots.items() for k in range(n))
-    ready, schedule, at = [], [], 0
-    for slot in range(len(releases)):
-        while at < len(releases) and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
+def assign_slots(blocks: list[tuple[int, int]]) -> list[int]:
+    """A slot for each (release, deadline), earliest deadline first."""
+    order = sorted(range(len(blocks)), key=lambda i: blocks[i])
+    slots, ready, at, slot = [0] * len(blocks), [], 0, 0
+    while at < len(order) or ready:
+        if not ready:
+            slot = max(slot, blocks[order[at]][0])
+        while at < len(order) and blocks[order[at]][0] <= slot:
+            heapq.heappush(ready, (blocks[order[at]][1], order[at]))
             at += 1
-        _, source, block = heapq.heappop(ready)
-        schedule.append((source, block, slot))
-    return schedule
+        slots[heapq.heappop(ready)[1]] = slot
+        slot += 1
+    return slots
 
 
-def mix(docs: DataFrame, weights: dict[str, float], source: str = "source",
-        block_bytes: int = 200_000) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame | dict[str, float], source: str = "source",
+        block_bytes: int = 200_000, max_streams: int = MAX_STREAMS) -> DataFrame:
     """Every row of ``docs`` with its ``stream``, ``mix_slot`` and ``mix_place``: documents sorted by
-    slot and place are mixed to the target ``weights`` (by source; a null source is ``""``).
-    Sources without a weight form one more stream, at the smallest weight given.
+    slot and place are mixed to the target ``weights`` (by source, or a table of ``stream`` and
+    ``weight``; a null source is ``""``).  Sources without a weight get the smallest of the others.
 
     Within a source, documents come in the order of a hash of id and text.  A document
     belongs to the block in which it begins; null and empty texts count one byte.  Blocks
     grow with the table when they would be more than ``MAX_BLOCKS``."""
-    stream = F.coalesce(source, F.lit(""))
-    named = [s for s in weights if s != REST]
-    if REST not in weights:
-        weights = weights | {REST: min(weights.values(), default=1.0)}
-    stream = F.when(stream.isin(named), stream).otherwise(REST)
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    spark = docs.sparkSession
+    stream = F.coalesce(source, F.lit("")).alias("stream")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("mix_place")
     size = F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")
-    thin = stored(docs.select(stream.alias("stream"), place.alias("place"), size.alias("size")),
-                  "mixing-sizes")
-    n_rows, n_bytes = thin.agg(F.count(F.lit(1)), F.sum("size")).first()
+    thin = stored(docs.select(stream, place, size.alias("size")), "mixing-sizes")
+    if isinstance(weights, dict):
+        weights = spark.createDataFrame(list(weights.items()), "stream string, weight double")
+    sources = stored(thin.groupBy("stream").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+                     .join(weights, "stream", "left"), "mixing-sources")
+    n_sources, n_rows, n_bytes, least = sources.agg(
+        F.count("*"), F.sum("n"), F.sum("size"), F.min("weight")).first()
+    if least is not None and least <= 0:
+        raise ValueError("weights must be positive")
+    sources = sources.withColumn("weight", F.coalesce("weight", F.lit(least or 1.0)))
     block_bytes = max(block_bytes, (n_bytes or 0) // MAX_BLOCKS)
+
+    largest = sources.orderBy(F.desc("weight"), "stream").limit(max_streams).collect()
+    shares = {r["stream"]: Fraction(r["weight"]) for r in largest}
+    named = F.broadcast(spark.createDataFrame([(s,) for s in shares], "stream string"))
+    small = sources.join(named, "stream", "left_anti").withColumn(
+        "lasts", F.col("size") / F.col("weight"))
+    longest = Fraction(0)
+    if n_sources > max_streams:
+        longest, rest = map(Fraction, small.agg(F.max("lasts"), F.sum("weight")).first())
+        shares[REST] = rest
+    total = sum(shares.values())
+    shares = {s: w / total for s, w in shares.items()}
+    end = longest * total / block_bytes  # in slots
+
+    def in_lanes(rows: DataFrame) -> DataFrame:
+        """Add ``lane``, the stream that a row is scheduled in, and set its place there."""
+        if not longest:
+            return rows.withColumn("lane", F.col("stream"))
+        spread = F.least(F.col("mix_place") * F.col("lasts") / float(longest), F.lit(PLACES - 1024.0))
+        return rows.join(named, "stream", "left_semi").withColumn("lane", F.col("stream")).unionByName(
+            rows.join(named, "stream", "left_anti").join(small.select("stream", "lasts"), "stream")
+            .withColumn("mix_place", spread.cast("long")).drop("lasts").withColumn("lane", F.lit(REST)))
+
     # Ranges of the hash split a source that holds most of the rows.
-    n_ranges = min(MAX_RANGES, n_rows // ROWS_PER_RANGE + 1)
-    ranged = thin.withColumn("range_no", F.shiftright("place", 32) * n_ranges / F.lit(1 << 31))
-    blocks = (with_running_totals(ranged.withColumn("range_no", F.floor("range_no")), ["place"],
-                                  {"before": "size"}, within=("stream",))
-              .groupBy("stream", F.floor(F.col("before") / block_bytes).alias("number"))
-              .agg(F.min("place").alias("first")))
-    until = F.lead("first", 1, (1 << 63) - 1).over(Window.partitionBy("stream").orderBy("number"))
-
-    slots = slots_per_period(weights)
-    spark = docs.sparkSession
-    per_period = F.create_map(*[F.lit(x) for item in slots.items() for x in item])[F.col("stream")]
-    schedule = spark.createDataFrame(period_schedule(slots), "stream string, block long, slot long")
+    n_ranges = min(MAX_RANGES, (n_rows or 0) // ROWS_PER_RANGE + 1)
+    range_no = F.floor(F.shiftright("mix_place", 32) * n_ranges / F.lit(1 << 31))
+    laned = in_lanes(thin).withColumn("range_no", range_no)
+    blocks = (with_running_totals(laned, ["mix_place"], {"before": "size"}, within=("lane",))
+              .groupBy("lane", F.floor(F.col("before") / block_bytes).alias("number"))
+              .agg(F.min("mix_place").alias("first")).collect())  # bounded by MAX_BLOCKS and max_streams
+    by_lane: dict[str, list] = {}
+    for r in sorted(blocks, key=lambda r: (r["lane"], r["number"])):
+        by_lane.setdefault(r["lane"], []).append(r)
+    times, table = [], []
+    for lane, rows in by_lane.items():
+        firsts = [r["first"] for r in rows]
+        times += (rest_windows([end * x / PLACES for x in firsts], end, shares[lane]) if lane == REST
+                  else windows((r["number"] for r in rows), shares[lane]))
+        table += zip([lane] * len(rows), firsts, [*firsts[1:], PLACES - 1])
+    lanes, first, until = zip(*table) if table else ((), (), ())
+    slots = spark.createDataFrame(pa.table({
+        "lane": pa.array(lanes, pa.string()), "first": pa.array(first, pa.int64()),
+        "until": pa.array(until, pa.int64()), "mix_slot": pa.array(assign_slots(times), pa.int64())}))
     # Blocks by the parts of the hash range that they touch, to look them up by.
-    table = (blocks.withColumn("until", until).withColumn("block", F.pmod("number", per_period))
-             .join(F.broadcast(schedule), ["stream", "block"])
-             .select("stream", "first", "until",
-                     (F.floor(F.col("number") / per_period) * PERIOD + F.col("slot")).alias("mix_slot"),
-                     F.explode(F.sequence(_part(F.col("first")), _part(F.col("until") - 1))).alias("part")))
+    slots = slots.withColumn("part", F.explode(F.sequence(_part(F.col("first")), _part(F.col("until") - 1))))
     names = [c for c in docs.columns if c not in ("stream", "mix_slot", "mix_place")]
-    rows = docs.select(F.struct(*names).alias("row"), stream.alias("stream"),
-                       place.alias("mix_place"))
+    rows = in_lanes(docs.select(F.struct(*names).alias("row"), stream, place))
     at = F.col("mix_place")
     return (rows.withColumn("part", _part(at))
-            .join(F.broadcast(table), ["stream", "part"])  # bounded by MAX_BLOCKS
+            .join(F.broadcast(slots), ["lane", "part"])
             .where((at >= F.col("first")) & (at < F.col("until")))
             .select("row.*", "stream", "mix_slot", "mix_place"))
 

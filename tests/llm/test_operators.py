@@ -3,6 +3,8 @@
 import os
 import random
 import zlib
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from damdamin.llm.components import connected_components
 from damdamin.llm.huffman import Code, code_lengths
 from damdamin.llm.language_id import train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
-from damdamin.llm.mixing import mix, period_schedule, slots_per_period
+from damdamin.llm.mixing import assign_slots, mix, natural_weights, windows
 from damdamin.llm.near_duplicates import near_duplicates
 from damdamin.llm.packing import pack_documents, plan
 from damdamin.llm.sharding import balanced_shards
@@ -237,14 +239,32 @@ def test_plan_fills_sequences_that_best_fit_does_not():
     assert all(sum(lengths) <= 10 for lengths, _ in fillings)
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    slots = slots_per_period({"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.0})
-    done = dict.fromkeys(slots, 0)
-    for t, (source, _, slot) in enumerate(period_schedule(slots), 1):
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.0}])
+def test_every_source_stays_within_a_block_of_its_share(weights):
+    total = sum(map(Fraction, weights.values()))
+    shares = {s: Fraction(w) / total for s, w in weights.items()}
+    blocks = [(s, *window) for s, w in shares.items() for window in windows(range(int(5_000 * w) + 2), w)]
+    slots = assign_slots([b[1:] for b in blocks])
+    done = dict.fromkeys(weights, 0)
+    for t, (slot, source) in enumerate(sorted(zip(slots, (b[0] for b in blocks)))[:5_000], 1):
         done[source] += 1
         assert slot == t - 1
-        assert all(abs(done[s] - t * n / 1000) < 1 for s, n in slots.items())
-    assert done == slots
+        assert all(abs(done[s] - t * w) < 1 for s, w in shares.items())
+
+
+@pytest.mark.parametrize("max_streams", [100, 5])
+def test_equal_sources_get_equal_shares_however_many_there_are(spark, max_streams):
+    sources = ["large"] * 30 + [f"s{i}" for i in range(30)]
+    docs = documents(spark, ["x" * 99] * 60 * 40, sources)
+    rows = mix(docs, natural_weights(docs), block_bytes=500, max_streams=max_streams).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(60 * 40))
+    # Small sources have 4,000 bytes each, the large one 120,000: it gets 30 ** 0.7 times their share.
+    lasts = 8 * (30 + 30 ** 0.7)
+    early = Counter(r["source"] for r in rows if r["mix_slot"] < lasts / 2)
+    assert all(abs(early[f"s{i}"] - 20) <= (6 if max_streams == 100 else 12) for i in range(30))
+    assert abs(sum(early[f"s{i}"] for i in range(30)) - 600) < 60
+    assert abs(early["large"] - 20 * 30 ** 0.7) <= 10
 
 
 def test_mixing_keeps_every_row_in_one_slot_per_source(spark, odd_documents):
