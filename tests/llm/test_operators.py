@@ -240,7 +240,7 @@ def test_plan_fills_sequences_that_best_fit_does_not():
 
 
 @pytest.mark.parametrize("weights", [
-    {"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.0}])
+    {"a": 5.0, "b": 3.3, "c": 0.01, "d": 1.0}, {"large": 100.0} | {f"s{i}": 1.0 for i in range(199)}])
 def test_every_source_stays_within_a_block_of_its_share(weights):
     total = sum(map(Fraction, weights.values()))
     shares = {s: Fraction(w) / total for s, w in weights.items()}
