@@ -15,7 +15,7 @@ from damdamin.llm.language_id import UNDETERMINED, train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
 from damdamin.llm.mixing import mix, natural_weights
 from damdamin.llm.near_duplicates import near_duplicates
-from damdamin.llm.packing import pack_documents
+from damdamin.llm.packing import pack_files_in_order
 from damdamin.llm.storage import stored
 
 
@@ -43,8 +43,9 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2,048."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048)
+    """Pack the documents' tokens into sequences of 2,048, in the order of the mix, which is
+    that of the files and their rows."""
+    return pack_files_in_order(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048)
 
 
 STAGES = [

@@ -9,18 +9,22 @@ The plan is bin completion: the longest length left opens a sequence, and a
 branch-and-bound search looks for the filling that wastes least.  Its first
 solution is best fit (always the longest piece that fits), which stays unless a better one is found.
 A filling is used as often as its lengths last.
+
+Documents in a training order are packed in stretches of that order, each with a
+plan of its own, so that the sequences keep to the order.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from damdamin.llm.ranges import ROWS_PER_RANGE, with_running_totals
 from damdamin.llm.storage import stored
@@ -93,7 +97,8 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, which has a column
-    ``length`` from 1 to ``capacity``.  Sequences have no gaps and as few as possible are used.
+    ``length`` from 1 to ``capacity``.  Sequences have no gaps; each is filled as well as a
+    bounded search finds, so their number is close to the least possible, not always equal.
     Rows of equal length are interchangeable.  ``pieces`` is read more than once."""
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     sizes = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -132,10 +137,53 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                          "piece_rank").mapInArrow(place, schema)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def pack_stretch(length: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, given the lengths in order.  Of equal pieces the
+    earlier goes first, and sequences are numbered by where their longest piece stands."""
+    waiting: dict[int, deque[int]] = {}
+    for i, n in enumerate(length.tolist()):
+        waiting.setdefault(n, deque()).append(i)
+    sequences = [[waiting[n].popleft() for n in filling]
+                 for filling, times in plan({n: len(q) for n, q in waiting.items()}, capacity)
+                 for _ in range(times)]
+    sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+    for number, members in enumerate(sorted(sequences)):
+        sequence[members] = number
+        offset[members] = np.cumsum(length[members]) - length[members]
+    return sequence, offset
+
+
+def pack_in_order(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack``, but ``sequence_id`` follows the order of the columns ``stretch`` and
+    ``position``, which are dropped.  A stretch is packed in one task."""
+    names = [c for c in pieces.columns if c not in ("stretch", "position", "sequence_id", "offset")]
+    schema = pieces.select("stretch", *names).schema.add("sequence_id", "long").add("offset", "long")
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("position", "ascending"), ("piece", "ascending")])
+        sequence, offset = pack_stretch(table.column("length").to_numpy(), capacity)
+        return (table.select(["stretch", *names]).append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(offset)))
+
+    packed = stored(pieces.groupBy("stretch").applyInArrow(place, schema), "packed-stretches")
+    sizes = packed.groupBy("stretch").agg((F.max("sequence_id") + 1).alias("n"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    return packed.join(bases, "stretch").select(
+        *names, (F.col("sequence_id") + F.col("base")).alias("sequence_id"), "offset")
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit numbers): the ids of each text and an end id, cut only
-    where a document is longer than ``capacity``.  Null and empty texts are an end id."""
+    where a document is longer than ``capacity``.  Null and empty texts are an end id.
+    Columns to ``keep`` are repeated for each piece."""
+    kept = docs.select(*keep).schema.fields
+    schema = StructType([StructField("doc_id", LongType()), StructField("piece", IntegerType()),
+                         StructField("start", LongType()), StructField("length", LongType()),
+                         StructField("ids", BinaryType()), *kept])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
         for batch in batches:
@@ -151,11 +199,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                     batch.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)),
                     pa.array(start), pa.array(length),
                     pa.Array.from_buffers(pa.binary(), len(doc), [
-                        None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())])],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                        None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())]),
+                    *[batch.column(c).take(pa.array(doc)) for c in keep]],
+                    names=["doc_id", "piece", "start", "length", "ids", *keep])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text", *keep).mapInArrow(cut, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
@@ -165,3 +213,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
     pieces = token_pieces(docs, tokenizer, capacity, end_id)
     return pack(stored(pieces.select("doc_id", "piece", "start", "length",
                                      F.crc32("ids").alias("ids_crc32")), "pieces"), capacity)
+
+
+def pack_files_in_order(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
+                        rows_per_stretch: int = 5_000) -> DataFrame:
+    """The same for ``docs`` read from Parquet files that were written in a training order:
+    ``sequence_id`` follows the order of the files and of their rows."""
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    # Numbers in file names have five digits or more, so longer names come later.
+    stretch = F.concat(F.lpad(F.length(file).cast("string"), 4, "0"), file, F.lpad(
+        F.floor(row / rows_per_stretch).cast("string"), 12, "0"))
+    placed = docs.select("doc_id", "text", stretch.alias("stretch"), row.alias("position"))
+    pieces = token_pieces(placed, tokenizer, capacity, end_id, keep=("stretch", "position"))
+    return pack_in_order(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                       "stretch", "position"), capacity)

@@ -17,7 +17,7 @@ from damdamin.llm.language_id import train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
 from damdamin.llm.mixing import assign_slots, mix, natural_weights, windows
 from damdamin.llm.near_duplicates import near_duplicates
-from damdamin.llm.packing import pack_documents, plan
+from damdamin.llm.packing import pack_documents, pack_files_in_order, plan
 from damdamin.llm.sharding import balanced_shards
 from damdamin.llm.simhash import BITS, fingerprints_of, with_fingerprints, within_radius
 from damdamin.llm.texts import text_slices
@@ -233,6 +233,30 @@ def test_packing_leaves_no_gap_and_cuts_only_long_documents(spark, odd_documents
             for i in range(-(-len(ids) // 256))]
 
 
+def test_sequences_follow_the_mix_of_sources(spark, tokenizer, scratch_dir):
+    rng = random.Random(9)
+    docs = documents(spark, [prose(rng, rng.randint(5, 60)) for _ in range(1_200)], ["a", "a", "b"])
+    mixed = mix(docs, {"a": 1.0, "b": 3.0}, block_bytes=2_000).orderBy("mix_slot", "mix_place")
+    mixed.write.parquet(f"{scratch_dir}/mixed")
+    rows = pack_files_in_order(spark.read.parquet(f"{scratch_dir}/mixed"), tokenizer, capacity=256,
+                               rows_per_stretch=50).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(1_200))
+    n = max(r["sequence_id"] for r in rows) + 1
+    assert {r["sequence_id"] for r in rows} == set(range(n))
+    filled = Counter()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled[r["sequence_id"]]
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 256
+    # Source b has a third of the tokens and three quarters of the weight, so it ends after 4/9.
+    for share in (0.1, 0.2, 0.4):
+        tokens = Counter()
+        for r in rows:
+            if r["sequence_id"] < share * n:
+                tokens[r["doc_id"] % 3 == 2] += r["length"]
+        assert abs(tokens[True] / tokens.total() - 0.75) < 0.08
+
+
 def test_plan_fills_sequences_that_best_fit_does_not():
     fillings = plan({6: 2, 5: 2, 3: 4, 2: 2}, 10)
     assert sum(times for _, times in fillings) == 4  # 38 of 40 places
