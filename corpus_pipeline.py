@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from damdamin.llm.jobs import documents, tokenizer_file
-from damdamin.llm.language_id import UNDETERMINED, train, with_language
+from damdamin.llm.language_id import UNDETERMINED, has_letter, train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
 from damdamin.llm.mixing import mix, natural_weights
 from damdamin.llm.near_duplicates import near_duplicates
@@ -20,8 +20,12 @@ from damdamin.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; correct the others' ``lang``."""
-    found = with_language(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a recognisable language; correct the others' ``lang``.
+    Without any labels to learn from, all documents with letters stay as they are."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    found = with_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from damdamin.llm.components import connected_components
 from damdamin.llm.huffman import Code, code_lengths
 from damdamin.llm.language_id import train, with_language
@@ -97,6 +98,12 @@ def test_language_model_is_accurate_on_texts_it_has_not_seen(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "abc", None), (2, "12 !", None), (3, None, None), (4, "字", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_lines_of_many_sites_go_and_copied_documents_stay(spark):
     rng = random.Random(4)
     sites = [f"site{i}" for i in range(12)]
