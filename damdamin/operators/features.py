@@ -3,7 +3,7 @@
 The vocabulary is fitted on training rows only.  Its size is capped
 (``size``), which is what bounds everything that later goes to the driver or
 is broadcast: the term list for MLlib's ``CountVectorizerModel`` and the idf
-vector.
+vector.  Topic discovery alone keeps every frequent term.
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ def document_frequencies(docs: DataFrame, tokens_col: str = "tokens") -> DataFra
 
 
 def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = DEFAULT_MIN_DF,
-                   size: int = DEFAULT_SIZE) -> Vocabulary:
+                   size: int | None = DEFAULT_SIZE) -> Vocabulary:
     """Terms in at least ``min_df`` training documents, ordered by document
-    frequency (desc) then term (code point order), cut at ``size`` and
-    numbered from 0, with ``idf = ln((N + 1) / (doc_freq + 1))``.
+    frequency (desc) then term (code point order), cut at ``size`` (None
+    keeps all) and numbered from 0, with ``idf = ln((N + 1) / (doc_freq + 1))``.
 
     The top-``size`` cut does not funnel every term through one task: a small
     histogram of document frequencies gives the cut-off frequency first, so
@@ -59,12 +59,11 @@ def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = D
         for freq, n in sorted(((r[0], r[1]) for r in hist), reverse=True):
             cutoff = freq
             above += n
-            if above >= size:
+            if size is not None and above >= size:
                 break
         kept = (df.filter(F.col("doc_freq") >= cutoff)
-                .orderBy(F.col("doc_freq").desc(), F.col("term").asc())
-                .limit(size))
-        rows = kept.collect()
+                .orderBy(F.col("doc_freq").desc(), F.col("term").asc()))
+        rows = (kept if size is None else kept.limit(size)).collect()
     finally:
         df.unpersist()
     if not rows:

@@ -6,8 +6,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from damdamin.operators import features
 from damdamin.operators import similarity as SIM
+from damdamin.plans import explore_jobs as explore
 
 
 def _weights(docs):
@@ -104,3 +107,20 @@ def test_near_duplicate_pairs_with_sets_sharing_an_id(spark):
     # (1, 2): best of 9/11 (first edit) and 9/11 (second edit); (1, 4): identical
     # to the first edit; (2, 4): 9/11.  Post 3 is far from all.
     assert got == pytest.approx({(1, 2): 9 / 11, (1, 4): 1.0, (2, 4): 9 / 11})
+
+
+def test_topics_are_learned_from_every_frequent_term(spark, monkeypatch):
+    class Learned(Exception):
+        pass
+
+    def learn(docs, vocab, *args, **kwargs):
+        raise Learned(vocab.size)
+    n = features.DEFAULT_SIZE + 50
+    # No letter stands twice in a row, as stretched letters are shortened.
+    words = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.regexp_replace(
+        F.translate(i.cast("string"), "0123456789", "bcdfghjklm"), "(.)", "$1aqu"))
+    posts = spark.range(5).select(F.col("id").alias("post_id"), F.array_join(words, " ").alias("text"))
+    monkeypatch.setattr(explore, "current", lambda *args: posts)
+    monkeypatch.setattr(explore.X, "lda_topics", learn)
+    with pytest.raises(Learned, match=str(n)):
+        explore.topic_discovery(spark, "")
