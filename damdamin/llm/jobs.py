@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from damdamin.llm.collocations import best_collocations
 from damdamin.llm.language_id import train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
 from damdamin.llm.mixing import mix, natural_weights
 from damdamin.llm.near_duplicates import near_duplicates
 from damdamin.llm.packing import pack_documents
+from damdamin.llm.personal_data import KINDS, with_personal_data, written
+from damdamin.llm.personal_data import train as train_spans
 from damdamin.llm.sharding import balanced_shards
 from damdamin.llm.storage import scratch_path, stored
 from damdamin.llm.token_counts import with_token_counts
@@ -108,3 +111,20 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("vec_id").alias("id"), whole.alias("vector")), "vectors")
     return top_k(vectors.where(F.col("id") % 20 == 0), vectors, k=20).select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return best_collocations(documents(spark, tables_dir)).select(
+        "lang", F.col("rank").cast("int"), "phrase", "a", "l", "r", "n", "score")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: the rules' spans are counted by kind and
+    hashed, and all spans are listed."""
+    docs = documents(spark, tables_dir)
+    found = with_personal_data(docs.select("doc_id", "text"), train_spans(docs)).drop("text")
+    counts = [F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("rule_spans").cast("binary"), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
