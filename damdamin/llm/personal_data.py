@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from damdamin.llm.segment_crf import Candidate, Example, SegmentCRF, feature_ids
 
 KINDS = ("email", "ip", "card", "phone")
-SPANS = ArrayType(StructType().add("kind", "string").add("start", "int").add("end", "int"))
+SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
