@@ -124,7 +124,9 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     hashed, and all spans are listed."""
     docs = documents(spark, tables_dir)
     found = with_personal_data(docs.select("doc_id", "text"), train_spans(docs)).drop("text")
-    counts = [F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written("rule_spans").cast("binary"), 256).alias("base_sha256"),
+
+    def count(kind):
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written("rule_spans").cast("binary"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))
