@@ -80,3 +80,14 @@ def with_class_weights(train: DataFrame, weights: DataFrame, label_col: str = "l
     """Attach each row's class weight; the weight table has one row per label."""
     return train.join(F.broadcast(weights.select(F.col("label").alias(label_col), "weight")),
                       label_col)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two tables with the same columns hold a different number of times, with both
+    numbers: n_before, n_after.  Nulls are equal."""
+    n = F.count(F.lit(1)).alias("n")
+    sides = before.groupBy(*before.columns).agg(n).select("*", F.lit(0).alias("side")).unionByName(
+        after.groupBy(*before.columns).agg(n).select("*", F.lit(1).alias("side")))
+    return sides.groupBy(*before.columns).agg(*[
+        F.sum(F.when(F.col("side") == i, F.col("n")).otherwise(0)).alias(name)
+        for i, name in enumerate(("n_before", "n_after"))]).where(F.col("n_before") != F.col("n_after"))

@@ -170,21 +170,25 @@ def _ranked(table: DataFrame) -> DataFrame:
     return table.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("macro_f1").desc())))
 
 
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes on counts, on binary counts and the majority baseline,
-    ranked by macro F1 on the test split."""
+def compared_predictions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], tuple]:
+    """The test rows with a column of predictions for each compared model; the columns' names,
+    and the labels."""
     training = S.training_set(spark, tables_dir)
     train, test = split(training, "train"), split(training, "test")
     counts_model = S.sentiment_bundle(spark, tables_dir).model
-    binary_model = fit_model(train, M.NB, binary=True)
-    labels = counts_model.labels
-    base = test.withColumn("predicted", F.lit(majority_label(train)))
-    rows = [E.summary_metrics(counts_model.predict(test), labels)
-            .select(F.lit("naive_bayes_counts").alias("model"), "macro_f1", "accuracy"),
-            E.summary_metrics(binary_model.predict(test), labels)
-            .select(F.lit("naive_bayes_binary").alias("model"), "macro_f1", "accuracy"),
-            E.summary_metrics(base, labels)
-            .select(F.lit("majority_baseline").alias("model"), "macro_f1", "accuracy")]
+    tests = test.select("post_id", "text", "label", F.lit(majority_label(train)).alias("majority_baseline"))
+    for name, model in (("naive_bayes_counts", counts_model),
+                        ("naive_bayes_binary", fit_model(train, M.NB, binary=True))):
+        tests = model.predict(tests).drop("score").withColumnRenamed("predicted", name)
+    return tests, ["naive_bayes_counts", "naive_bayes_binary", "majority_baseline"], counts_model.labels
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes on counts, on binary counts and the majority baseline,
+    ranked by macro F1 on the test split."""
+    tests, names, labels = compared_predictions(spark, tables_dir)
+    rows = [E.summary_metrics(tests, labels, pred_col=name).select(
+        F.lit(name).alias("model"), "macro_f1", "accuracy") for name in names]
     return _ranked(rows[0].unionByName(rows[1]).unionByName(rows[2]))
 
 

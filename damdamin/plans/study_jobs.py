@@ -18,14 +18,17 @@ from damdamin.operators import evaluation as E
 from damdamin.operators import labels as L
 from damdamin.operators.corpus import clean_lang
 from damdamin.operators.encoding import NothingToLearn
+from damdamin.operators.features import fit_vocabulary
+from damdamin.operators.propagation import spread_labels as spread
+from damdamin.operators.resampling import f1_intervals
 from damdamin.operators.topics import topic_arrays, topics_column
 from damdamin.plans import sentiment as S
 from damdamin.plans.bundle import load_bundle, save_bundle
 from damdamin.plans.corpus_jobs import keywords
-from damdamin.plans.model_jobs import test_predictions
+from damdamin.plans.model_jobs import compared_predictions, test_predictions
 from damdamin.plans.review_jobs import review_bundle, review_training_set
 from damdamin.plans.store import checkpointed, stored_once
-from damdamin.plans.training import fit_model, split, train_and_store
+from damdamin.plans.training import fit_model, split, train_and_store, with_tokens
 
 #: Words that turn a statement around.
 NEGATIONS = ("hindi", "di", "wala", "walang", "huwag")
@@ -196,3 +199,75 @@ def find_suspect_labels(rows: DataFrame, k: int = D.N_FOLDS) -> DataFrame:
             .where(F.col("best.label") != F.col("label"))
             .select("post_id", "label", F.col("best.label").alias("suggested"), own.alias("p_label"),
                     F.col("best.p").alias("p_suggested")))
+
+
+def model_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each compared model's macro F1, and its lead over naive Bayes on counts, may be
+    luck of this test split."""
+    tests, names, labels = compared_predictions(spark, tables_dir)
+    return f1_intervals(checkpointed(tests.drop("text")), names, labels, "naive_bayes_counts")
+
+
+CURVE_PERCENTS = (10, 20, 40, 60, 80, 100)
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test results of models trained on growing parts of the train rows."""
+    folder = S.result_folder(spark, tables_dir, "learning_curve", S.TRAINING_INPUTS, CURVE_PERCENTS)
+    path = stored_once(spark, folder, RESULT, lambda out: measure_learning(
+        S.training_set(spark, tables_dir), CURVE_PERCENTS, out))
+    return spark.read.parquet(f"{path}/result")
+
+
+def measure_learning(training: DataFrame, percents, out: str) -> None:
+    """The part of a row comes from a hash of its content, so each part holds the smaller ones.
+    Scores are null where the part has nothing to learn from."""
+    key = F.md5(F.concat(F.lit("7:"), "content").cast("binary"))
+    part = F.conv(F.substring(key, 1, 8), 16, 10).cast("long") % 100
+    train, test = split(training, "train").withColumn("part", part).persist(), split(training, "test")
+    rows = []
+    try:
+        for percent in percents:
+            own = train.where(F.col("part") < percent)
+            try:
+                model = fit_model(own)
+                scores = E.summary_metrics(model.predict(test), L.VALID_LABELS).first()
+                found = model.vocabulary.size, scores["accuracy"], scores["macro_f1"]
+            except NothingToLearn:
+                found = _vocabulary_size(own), None, None
+            rows.append((percent, own.count(), *found))
+    finally:
+        train.unpersist()
+    training.sparkSession.createDataFrame(
+        rows, "percent int, n_train long, n_terms long, accuracy double, macro_f1 double").coalesce(1).write.parquet(
+        f"{out}/result")
+
+
+def _vocabulary_size(train: DataFrame) -> int:
+    try:
+        return fit_vocabulary(with_tokens(train)).size
+    except NothingToLearn:
+        return 0
+
+
+def spread_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A label for every post with content, spread from the train rows along shared wording.  The
+    macro F1 on validation and test rows is stored beside the result, as ``report``."""
+    folder = S.result_folder(spark, tables_dir, "spread_labels", S.TRAINING_INPUTS)
+    path = stored_once(spark, folder, RESULT, lambda out: label_by_wording(
+        S.current(spark, tables_dir, ["text"]), S.training_set(spark, tables_dir), out))
+    return spark.read.parquet(f"{path}/result")
+
+
+def label_by_wording(current: DataFrame, training: DataFrame, out: str) -> None:
+    key = F.xxhash64("content").alias("key")
+    posts = checkpointed(D.with_content(current).where(F.col("content") != "").select("post_id", "content", key))
+    texts = posts.groupBy("key").agg(F.min("content").alias("content")).select(
+        "key", T.content_tokens("content").alias("tokens"))
+    seeds = split(training, "train").select(key, "label")
+    found = checkpointed(spread(texts, seeds, L.VALID_LABELS))
+    held_out = split(training, "validation", "test").select("split", "label", key).join(
+        found.select("key", F.col("label").alias("predicted")), "key", "left")
+    E.grouped_metrics(held_out.fillna("none", ["predicted"]), ("split",), L.VALID_LABELS).coalesce(1).write.parquet(
+        f"{out}/report")
+    posts.select("post_id", "key").join(found, "key").select("post_id", "label", "score").write.parquet(f"{out}/result")

@@ -23,7 +23,7 @@ from table_checks import tables_root
 def tables(tmp_path):
     """A private copy of the smallest tables, so that a test can change them."""
     for name in ("posts", "annotations", "reviews"):
-        shutil.copy(f"{tables_root()}/sf0.001/{name}.parquet", f"{tmp_path}/{name}.parquet")
+        shutil.copyfile(f"{tables_root()}/sf0.001/{name}.parquet", f"{tmp_path}/{name}.parquet")
     return str(tmp_path)
 
 
@@ -79,7 +79,7 @@ def test_a_rerun_replaces_its_table_and_no_other(spark, tables, tmp_path_factory
         first.inputFiles()[0].split("post_date")[0]
     assert ingest_jobs.ingest_posts(spark, tables).count() == n
     other = str(tmp_path_factory.mktemp("other"))
-    shutil.copy(f"{tables}/annotations.parquet", other)
+    shutil.copyfile(f"{tables}/annotations.parquet", f"{other}/annotations.parquet")
     kept = label_jobs.ingest_annotations(spark, tables)
     label_jobs.ingest_annotations(spark, other)
     assert kept.count() > 0
@@ -88,7 +88,7 @@ def test_a_rerun_replaces_its_table_and_no_other(spark, tables, tmp_path_factory
 def test_new_rows_change_the_training_set(spark, tables):
     before = S.training_set(spark, tables)
     assert S.training_set(spark, tables).inputFiles() == before.inputFiles()
-    shutil.copy(f"{tables_root()}/sf0.01/annotations.parquet", f"{tables}/annotations.parquet")
+    shutil.copyfile(f"{tables_root()}/sf0.01/annotations.parquet", f"{tables}/annotations.parquet")
     assert S.training_set(spark, tables).inputFiles() != before.inputFiles()
 
 
