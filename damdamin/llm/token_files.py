@@ -2,7 +2,8 @@
 
 A folder holds ``code`` (bits per id, from the counts of all ids) and ``blocks``: Parquet rows
 of consecutive documents with their ids as a Huffman bit stream, its
-checkpoints, and the number of ids that come before the block.  Blocks are decoded
+checkpoints, and the number of ids that come before the block.  Files in the order of their
+names, and the rows of each, follow the order of the documents.  Blocks are decoded
 independently of each other.
 
 Documents are in ascending order of ``doc_id``.  Each document's ids are followed by an end
@@ -124,8 +125,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                     pa.array([checkpoints], pa.list_(pa.int64())), pa.array([stream])],
                     names=["start", "doc_ids", "counts", "checkpoints", "stream"])
 
-    (blocks.mapInArrow(compress, "start long, doc_ids array<long>, counts array<long>, "
-                                 "checkpoints array<long>, stream binary")
+    # Files are numbered in the order of the ranges, so blocks read file by file are in order.
+    (blocks.repartitionByRange("range_no", "start").sortWithinPartitions("range_no", "start")
+     .mapInArrow(compress, "start long, doc_ids array<long>, counts array<long>, "
+                          "checkpoints array<long>, stream binary")
      .write.parquet(f"{path}/blocks"))
 
 
