@@ -3,7 +3,9 @@
 Features are runs of one to three characters, letters in lower case and all
 else as spaces, hashed into a fixed number of buckets.  Training counts them
 per language; scoring adds the log-probabilities of a text's features, for a
-whole batch of texts at once, over a matrix that every task receives.
+whole batch of texts at once, over a matrix that every task receives.  It holds a
+quarter of a megabyte for each language.  Long texts are read, and scores added up, in
+pieces of bounded size.
 
 A text that is null or has no letter gets the language ``und`` and score 0, and
 so does every text when nothing was learned.  Ties go to the language whose
@@ -20,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from damdamin.llm.texts import text_bytes, text_slices
+from damdamin.llm.texts import SLICE_BYTES, text_bytes, text_slices
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 ORDERS = (1, 2, 3)
+#: Log-probabilities looked up at once, and languages counted at once by a task.
+MAX_CELLS = 4_000_000
+COUNTED_LANGUAGES = 64
 
 #: Lower-case letters for the scripts that have case; other letters stay.
 _FOLDED = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 and chr(c).isalpha()
@@ -52,6 +57,20 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets, begins
 
 
+def _bounded_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_features`` in pieces, should a single text be longer than a slice: each has the runs
+    that begin in it, and reads on for those that end in the next."""
+    if len(texts) > 1 or len(text_bytes(texts)[0]) <= SLICE_BYTES:
+        yield from _features(texts)
+        return
+    text, more = texts[0].as_py(), max(ORDERS) - 1
+    for first in range(0, len(text), SLICE_BYTES):
+        piece = text[first:first + SLICE_BYTES + more]
+        n = min(SLICE_BYTES, len(piece))
+        for buckets, _ in _features(pa.array([piece], pa.large_string())):
+            yield buckets[:n], np.array([0, n])
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -62,25 +81,25 @@ class LanguageModel:
         """The most probable language (its index) of each text, and how
         probable it is."""
         total = np.tile(self.log_prior, (len(texts), 1))
-        for buckets, begins in _features(texts):
-            some = np.flatnonzero(np.diff(begins))
-            if len(some):
-                total[some] += np.add.reduceat(self.log_probability[buckets], begins[some], axis=0,
-                                               dtype=np.float64)
+        step = max(1, MAX_CELLS // len(self.languages))
+        for buckets, begins in _bounded_features(texts):
+            for low in range(0, len(buckets), step):
+                high = min(low + step, len(buckets))
+                starts, ends = np.clip(begins[:-1], low, high), np.clip(begins[1:], low, high)
+                some = np.flatnonzero(ends > starts)
+                total[some] += np.add.reduceat(self.log_probability[buckets[low:high]], starts[some] - low,
+                                               axis=0, dtype=np.float64)
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         best = odds.argmax(axis=1)
         return best, odds[np.arange(len(best)), best] / odds.sum(axis=1)
 
 
-def train(labelled: DataFrame, max_rows_per_language: int = 4_000, smoothing: float = 0.1,
-          max_languages: int = 256) -> LanguageModel:
+def train(labelled: DataFrame, max_rows_per_language: int = 4_000, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows with a null are left
-    out.  At most about ``max_rows_per_language`` rows of a language are read,
-    chosen by a hash of the text, and the ``max_languages`` most frequent
-    languages are learned, so the model's size does not grow with the table."""
+    out.  All languages are learned, from at most about ``max_rows_per_language`` rows
+    each, chosen by a hash of the text."""
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32))
@@ -90,20 +109,29 @@ def train(labelled: DataFrame, max_rows_per_language: int = 4_000, smoothing: fl
     number = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(number), BUCKETS + 1), np.int64)
+        counts: dict[int, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, row in counts.items():
+                found = np.flatnonzero(row[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), lang)), pa.array(found), pa.array(row[found])],
+                    names=["lang", "bucket", "n"])
+            counts.clear()
+
         for batch in batches:
             langs = np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64)
             for first, end, texts in text_slices(batch.column("text")):
-                for buckets, begins in _features(texts):
-                    keys = buckets + np.repeat(langs[first:end] * (BUCKETS + 1), np.diff(begins))
-                    counts += np.bincount(keys, minlength=counts.size).reshape(counts.shape)
-        for lang, row in enumerate(counts):
-            found = np.flatnonzero(row[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), lang)), pa.array(found), pa.array(row[found])],
-                names=["lang", "bucket", "n"])
-
-    rows = (labelled.where(F.col("lang").isin(languages)).where(drawn).select("text", "lang")
+                for buckets, begins in _bounded_features(texts):
+                    of_text = np.repeat(langs[first:end], np.diff(begins))
+                    for lang in np.unique(of_text):
+                        if lang not in counts and len(counts) == COUNTED_LANGUAGES:
+                            yield from counted()
+                        row = counts.setdefault(int(lang), np.zeros(BUCKETS + 1, np.int64))
+                        row += np.bincount(buckets[of_text == lang], minlength=BUCKETS + 1)
+        yield from counted()
+
+    rows = (labelled.where(drawn).select("text", "lang")
             .mapInArrow(count, "lang long, bucket long, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.full((BUCKETS, len(languages)), smoothing)
