@@ -7,31 +7,28 @@ block with the earliest deadline meets all deadlines, so at any time every sourc
 is less than one block away from its target share.  When a source ends, its slots
 stay empty, and the others keep their proportions.
 
-Up to ``MAX_STREAMS`` sources are scheduled one by one.  All smaller ones, of a few
-blocks at most, share a stream that has the sum of their weights.  Inside it, each
-source's documents are spread evenly over the time that the source lasts at its own
-weight.  No row is dropped or repeated.
+The schedule needs nothing but the weight and the number of blocks of each source.  The driver
+works it out slot by slot, holding one block of each source, and writes it to a table that
+the documents are joined with.  No row is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 from math import ceil, floor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from damdamin.llm.ranges import MAX_RANGES, ROWS_PER_RANGE, with_running_totals
-from damdamin.llm.storage import stored
+from damdamin.llm.storage import scratch_path, stored
 
-MAX_STREAMS = 10_000
-MAX_BLOCKS = 100_000
-#: The stream of all sources without a stream of their own.
-REST = "\x00rest"
-PLACES = 1 << 63
+#: Slots written to the schedule's table at once.
+SLOTS_PER_WRITE = 1_000_000
 
 
 def natural_weights(docs: DataFrame, source: str = "source", exponent: float = 0.7) -> DataFrame:
@@ -42,113 +39,64 @@ def natural_weights(docs: DataFrame, source: str = "source", exponent: float = 0
         F.pow(size.cast("double"), F.lit(exponent)).alias("weight"))
 
 
-def windows(numbers: Iterable[int], weight: Fraction) -> list[tuple[int, int]]:
-    """Release and deadline of a source's blocks; ``weight`` is its share of all slots."""
-    return [(floor(j / weight), ceil((j + 1) / weight)) for j in numbers]
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[tuple[int, str, int]]:
+    """Slot, source and number of every block, in the order of the slots."""
+    total = sum(map(Fraction, weights.values()))
+    shares = {source: Fraction(weight) / total for source, weight in weights.items()}
 
+    def window(source: str, number: int) -> tuple[int, int, str, int]:
+        share = shares[source]
+        return floor(number / share), ceil((number + 1) / share), source, number
 
-def rest_windows(begins: list[Fraction], end: Fraction, weight: Fraction) -> list[tuple[int, int]]:
-    """The same for blocks that begin at given times, but never faster than ``weight`` allows."""
-    found, at = [], Fraction(0)
-    for begin, until in zip(begins, [*begins[1:], end]):
-        begin = max(begin, at)
-        at = max(until, begin + 1 / weight)
-        found.append((floor(begin), ceil(at)))
-    return found
-
-
-def assign_slots(blocks: list[tuple[int, int]]) -> list[int]:
-    """A slot for each (release, deadline), earliest deadline first."""
-    order = sorted(range(len(blocks)), key=lambda i: blocks[i])
-    slots, ready, at, slot = [0] * len(blocks), [], 0, 0
-    while at < len(order) or ready:
+    waiting, ready, slot = [window(s, 0) for s, n in blocks.items() if n], [], 0
+    heapq.heapify(waiting)
+    while waiting or ready:
         if not ready:
-            slot = max(slot, blocks[order[at]][0])
-        while at < len(order) and blocks[order[at]][0] <= slot:
-            heapq.heappush(ready, (blocks[order[at]][1], order[at]))
-            at += 1
-        slots[heapq.heappop(ready)[1]] = slot
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, source, number = heapq.heappop(ready)
+        yield slot, source, number
+        if number + 1 < blocks[source]:
+            heapq.heappush(waiting, window(source, number + 1))
         slot += 1
-    return slots
 
 
 def mix(docs: DataFrame, weights: DataFrame | dict[str, float], source: str = "source",
-        block_bytes: int = 200_000, max_streams: int = MAX_STREAMS) -> DataFrame:
+        block_bytes: int = 200_000) -> DataFrame:
     """Every row of ``docs`` with its ``stream``, ``mix_slot`` and ``mix_place``: documents sorted by
     slot and place are mixed to the target ``weights`` (by source, or a table of ``stream`` and
     ``weight``; a null source is ``""``).  Sources without a weight get the smallest of the others.
 
-    Within a source, documents come in the order of a hash of id and text.  A document
-    belongs to the block in which it begins; null and empty texts count one byte.  Blocks
-    grow with the table when they would be more than ``MAX_BLOCKS``."""
+    Within a source, documents come in the order of a hash of id and text, so repeated rows
+    stand together.  A document belongs to the block in which it begins; null and empty texts
+    count one byte.  The driver takes some microseconds per block, so very large tables want
+    larger blocks."""
     spark = docs.sparkSession
     stream = F.coalesce(source, F.lit("")).alias("stream")
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("mix_place")
     size = F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")
-    thin = stored(docs.select(stream, place, size.alias("size")), "mixing-sizes")
+    # Ranges of the hash split a source that holds most of the rows.
+    n_ranges = min(MAX_RANGES, docs.count() // ROWS_PER_RANGE + 1)
+    range_no = F.floor(F.shiftright("mix_place", 32) * n_ranges / F.lit(1 << 31))
+    thin = stored(docs.select(stream, place, size.alias("size")).withColumn("range_no", range_no), "mixing-sizes")
+    numbered = stored(with_running_totals(thin, ["mix_place"], {"before": "size"}, within=("stream",)).groupBy(
+        "stream", "mix_place").agg(F.floor(F.min("before") / block_bytes).alias("number")), "mixing-blocks")
     if isinstance(weights, dict):
         weights = spark.createDataFrame(list(weights.items()), "stream string, weight double")
-    sources = stored(thin.groupBy("stream").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-                     .join(weights, "stream", "left"), "mixing-sources")
-    n_sources, n_rows, n_bytes, least = sources.agg(
-        F.count("*"), F.sum("n"), F.sum("size"), F.min("weight")).first()
-    if least is not None and least <= 0:
+    sources = (numbered.groupBy("stream").agg((F.max("number") + 1).alias("n")).join(weights, "stream", "left")
+               .collect())  # one row per source
+    given = [r["weight"] for r in sources if r["weight"] is not None]
+    if given and min(given) <= 0:
         raise ValueError("weights must be positive")
-    sources = sources.withColumn("weight", F.coalesce("weight", F.lit(least or 1.0)))
-    block_bytes = max(block_bytes, (n_bytes or 0) // MAX_BLOCKS)
-
-    largest = sources.orderBy(F.desc("weight"), "stream").limit(max_streams).collect()
-    shares = {r["stream"]: Fraction(r["weight"]) for r in largest}
-    named = F.broadcast(spark.createDataFrame([(s,) for s in shares], "stream string"))
-    small = sources.join(named, "stream", "left_anti").withColumn(
-        "lasts", F.col("size") / F.col("weight"))
-    longest = Fraction(0)
-    if n_sources > max_streams:
-        longest, rest = map(Fraction, small.agg(F.max("lasts"), F.sum("weight")).first())
-        shares[REST] = rest
-    total = sum(shares.values())
-    shares = {s: w / total for s, w in shares.items()}
-    end = longest * total / block_bytes  # in slots
-
-    def in_lanes(rows: DataFrame) -> DataFrame:
-        """Add ``lane``, the stream that a row is scheduled in, and set its place there."""
-        if not longest:
-            return rows.withColumn("lane", F.col("stream"))
-        spread = F.least(F.col("mix_place") * F.col("lasts") / float(longest), F.lit(PLACES - 1024.0))
-        return rows.join(named, "stream", "left_semi").withColumn("lane", F.col("stream")).unionByName(
-            rows.join(named, "stream", "left_anti").join(small.select("stream", "lasts"), "stream")
-            .withColumn("mix_place", spread.cast("long")).drop("lasts").withColumn("lane", F.lit(REST)))
-
-    # Ranges of the hash split a source that holds most of the rows.
-    n_ranges = min(MAX_RANGES, (n_rows or 0) // ROWS_PER_RANGE + 1)
-    range_no = F.floor(F.shiftright("mix_place", 32) * n_ranges / F.lit(1 << 31))
-    laned = in_lanes(thin).withColumn("range_no", range_no)
-    blocks = (with_running_totals(laned, ["mix_place"], {"before": "size"}, within=("lane",))
-              .groupBy("lane", F.floor(F.col("before") / block_bytes).alias("number"))
-              .agg(F.min("mix_place").alias("first")).collect())  # bounded by MAX_BLOCKS and max_streams
-    by_lane: dict[str, list] = {}
-    for r in sorted(blocks, key=lambda r: (r["lane"], r["number"])):
-        by_lane.setdefault(r["lane"], []).append(r)
-    times, table = [], []
-    for lane, rows in by_lane.items():
-        firsts = [r["first"] for r in rows]
-        times += (rest_windows([end * x / PLACES for x in firsts], end, shares[lane]) if lane == REST
-                  else windows((r["number"] for r in rows), shares[lane]))
-        table += zip([lane] * len(rows), firsts, [*firsts[1:], PLACES - 1])
-    lanes, first, until = zip(*table) if table else ((), (), ())
-    slots = spark.createDataFrame(pa.table({
-        "lane": pa.array(lanes, pa.string()), "first": pa.array(first, pa.int64()),
-        "until": pa.array(until, pa.int64()), "mix_slot": pa.array(assign_slots(times), pa.int64())}))
-    # Blocks by the parts of the hash range that they touch, to look them up by.
-    slots = slots.withColumn("part", F.explode(F.sequence(_part(F.col("first")), _part(F.col("until") - 1))))
+    slots = schedule({r["stream"]: min(given, default=1.0) if r["weight"] is None else r["weight"] for r in sources},
+                     {r["stream"]: r["n"] for r in sources})
+    path, schema = scratch_path(spark, "mixing-slots"), "mix_slot long, stream string, number long"
+    spark.createDataFrame([], schema).write.parquet(path)
+    while part := list(islice(slots, SLOTS_PER_WRITE)):
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*part), (pa.int64(), pa.string(), pa.int64()))]
+        spark.createDataFrame(pa.table(columns, names=["mix_slot", "stream", "number"])).write.mode("append").parquet(path)
+    placed = numbered.join(spark.read.schema(schema).parquet(path), ["stream", "number"]).drop("number")
     names = [c for c in docs.columns if c not in ("stream", "mix_slot", "mix_place")]
-    rows = in_lanes(docs.select(F.struct(*names).alias("row"), stream, place))
-    at = F.col("mix_place")
-    return (rows.withColumn("part", _part(at))
-            .join(F.broadcast(slots), ["lane", "part"])
-            .where((at >= F.col("first")) & (at < F.col("until")))
-            .select("row.*", "stream", "mix_slot", "mix_place"))
-
-
-def _part(place: Column) -> Column:
-    return F.shiftright(place, 53)  # 1,024 parts
+    return docs.select(F.struct(*names).alias("row"), stream, place).join(placed, ["stream", "mix_place"]).select(
+        "row.*", "stream", "mix_slot", "mix_place")
