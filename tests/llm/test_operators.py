@@ -5,18 +5,21 @@ import random
 import zlib
 from collections import Counter
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from damdamin.llm import language_id, line_dedup, token_files
 from damdamin.llm.components import connected_components
 from damdamin.llm.huffman import Code, code_lengths
 from damdamin.llm.language_id import train, with_language
 from damdamin.llm.line_dedup import remove_boilerplate
-from damdamin.llm.mixing import assign_slots, mix, natural_weights, windows
+from damdamin.llm.mixing import mix, natural_weights, schedule
 from damdamin.llm.near_duplicates import near_duplicates
 from damdamin.llm.packing import pack_documents, pack_files_in_order, plan
 from damdamin.llm.sharding import balanced_shards
@@ -98,6 +101,26 @@ def test_language_model_is_accurate_on_texts_it_has_not_seen(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_all_of_300_languages_are_learned(spark):
+    rng = random.Random(1)
+    letters = [chr(0x4E00 + i) for i in range(900)]
+    rows = [("".join(rng.choice(letters[3 * i:3 * i + 3]) for _ in range(30)), f"l{i:03}") for i in range(300) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert all(r["lang"] == r["lang_pred"] for r in with_language(docs, train(docs)).collect())
+
+
+def test_long_texts_are_scored_in_pieces(spark, monkeypatch):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(prose(rng, 40), rng.choice("ab")) for _ in range(40)], "text string, lang string")
+    model = train(docs)
+    texts = pa.array([prose(rng, 900) + "é字", "", prose(rng, 7), prose(rng, 800)], pa.large_string())
+    whole = [language_id.LanguageModel.score(model, texts.slice(i, 1))[1][0] for i in range(4)]
+    monkeypatch.setattr(language_id, "SLICE_BYTES", 100)
+    monkeypatch.setattr(language_id, "MAX_CELLS", 60)
+    assert np.allclose([model.score(texts.slice(i, 1))[1][0] for i in range(4)], whole)
+    assert np.allclose(model.score(texts)[1], whole)
+
+
 def test_documents_without_any_language_label_are_kept(spark):
     docs = spark.createDataFrame([(1, "abc", None), (2, "12 !", None), (3, None, None), (4, "字", None)],
                                  "doc_id long, text string, lang string")
@@ -139,6 +162,21 @@ def test_boilerplate_goes_wherever_it_stands_and_edited_copies_stay(spark):
         assert rows[i]["text"].split() == kept.split()
 
 
+@pytest.mark.parametrize("near", [0.1, 10.0])
+def test_boilerplate_goes_from_short_pages_at_every_length(spark, monkeypatch, near):
+    monkeypatch.setattr(line_dedup.boilerplate_lines, "__defaults__", (near,))  # 10: all are counted exactly
+    rng = random.Random(8)
+    footer = [prose(rng, 20) for _ in range(3)]
+    sites, texts = [f"site{i}" for i in range(12)], []
+    for own in (1, 10, 20, 30, 100):
+        texts += ["\n".join([prose(rng, own) + f" {own}", *footer]) for _ in range(60)]
+    texts += [prose(rng, 30) + "\nsite note"] * 9 + ["\n".join(["a b c", "only on nine sites"]) + f"\n{i}" for i in range(9)]
+    docs = documents(spark, texts, sites)
+    rows = {r["doc_id"]: r for r in remove_boilerplate(docs).collect()}
+    assert [rows[i]["n_removed"] for i in range(300)] == [3] * 300
+    assert not any(rows[i]["n_removed"] for i in range(300, len(texts)))
+
+
 def brute_force_components(texts, n, percent=80):
     sets = []
     for text in texts:
@@ -207,8 +245,12 @@ def test_huffman_round_trip(n):
     assert code.max_bits <= 18 and (code.decode(stream, checkpoints, n) == ids).all()
 
 
-def test_token_files_hold_all_ids_in_order(spark, odd_documents, tokenizer, tmp_path):
+def test_token_files_hold_all_ids_in_order(spark, odd_documents, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "ROWS_PER_RANGE", 9)
     write_token_files(odd_documents, tokenizer, f"{tmp_path}/ids")
+    starts = [x for f in sorted((tmp_path / "ids/blocks").glob("*.parquet"))
+              for x in pq.read_table(f, columns=["start"])["start"].to_pylist()]
+    assert starts == sorted(starts) and len(starts) > 5
     rows = {r["doc_id"]: r for r in read_token_files(spark, f"{tmp_path}/ids").collect()}
     start = 0
     for r in odd_documents.orderBy("doc_id").collect():
@@ -275,25 +317,36 @@ def test_plan_fills_sequences_that_best_fit_does_not():
 def test_every_source_stays_within_a_block_of_its_share(weights):
     total = sum(map(Fraction, weights.values()))
     shares = {s: Fraction(w) / total for s, w in weights.items()}
-    blocks = [(s, *window) for s, w in shares.items() for window in windows(range(int(5_000 * w) + 2), w)]
-    slots = assign_slots([b[1:] for b in blocks])
     done = dict.fromkeys(weights, 0)
-    for t, (slot, source) in enumerate(sorted(zip(slots, (b[0] for b in blocks)))[:5_000], 1):
+    blocks = {s: int(5_000 * w) + 2 for s, w in shares.items()}
+    for t, (slot, source, number) in enumerate(islice(schedule(weights, blocks), 5_000), 1):
+        assert (slot, number) == (t - 1, done[source])
         done[source] += 1
-        assert slot == t - 1
         assert all(abs(done[s] - t * w) < 1 for s, w in shares.items())
 
 
-@pytest.mark.parametrize("max_streams", [100, 5])
-def test_equal_sources_get_equal_shares_however_many_there_are(spark, max_streams):
+def test_ten_thousand_small_sources_each_keep_their_share():
+    weights = {"large": 5_000.0} | {f"s{i}": 1.0 + i % 3 for i in range(10_000)}
+    total = Fraction(sum(weights.values()))
+    done, blocks = dict.fromkeys(weights, 0), dict.fromkeys(weights, 3) | {"large": 20_000}
+    for t, (slot, source, _) in enumerate(schedule(weights, blocks), 1):
+        done[source] += 1
+        assert slot == t - 1 and -1 < done[source] - t * Fraction(weights[source]) / total < 1
+        if t % 10_000 == 0:
+            assert all(abs(n - t * Fraction(weights[s]) / total) < 1 for s, n in done.items())
+        if t == 30_000:
+            break
+
+
+def test_equal_sources_get_equal_shares(spark):
     sources = ["large"] * 30 + [f"s{i}" for i in range(30)]
     docs = documents(spark, ["x" * 99] * 60 * 40, sources)
-    rows = mix(docs, natural_weights(docs), block_bytes=500, max_streams=max_streams).collect()
+    rows = mix(docs, natural_weights(docs), block_bytes=500).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(60 * 40))
     # Small sources have 4,000 bytes each, the large one 120,000: it gets 30 ** 0.7 times their share.
     lasts = 8 * (30 + 30 ** 0.7)
     early = Counter(r["source"] for r in rows if r["mix_slot"] < lasts / 2)
-    assert all(abs(early[f"s{i}"] - 20) <= (6 if max_streams == 100 else 12) for i in range(30))
+    assert all(abs(early[f"s{i}"] - 20) <= 6 for i in range(30))
     assert abs(sum(early[f"s{i}"] for i in range(30)) - 600) < 60
     assert abs(early["large"] - 20 * 30 ** 0.7) <= 10
 
