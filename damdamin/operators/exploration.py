@@ -1,14 +1,15 @@
 """Unsupervised views of the posts: k-means clusters of tf-idf content and
 latent topics (LDA) of term counts, both trained distributed by MLlib.
 
-The feature space is a fitted ``Vocabulary``, whose capped size bounds the
-centroids and topic-term matrices that MLlib keeps on the driver.
+MLlib keeps the centroids and the topic-term matrix on the driver.  Centroids are over a fitted
+``Vocabulary``, whose size is capped.  Topics are over a fixed number of hashed terms, so every
+term takes part however many there are.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,26 +46,40 @@ def kmeans_clusters(docs: DataFrame, vocab: Vocabulary, k: int = 10, key: str =
     return model.transform(unit).select(key, F.col("cluster").cast("int"))
 
 
-def lda_topics(docs: DataFrame, vocab: Vocabulary, k: int = 10, key: str = "post_id",
-               tokens_col: str = "tokens", seed: int = 7, max_iter: int = 20,
-               n_words: int = 10):
-    """Fit LDA (online variational Bayes) on term counts.  Returns
+def _feature(term, n_features: int):
+    """The feature of a term, as the text of a number below ``n_features``."""
+    return F.pmod(F.xxhash64(term), F.lit(n_features)).cast("string")
+
+
+def hashed_counts(docs: DataFrame, n_features: int, key: str = "post_id", tokens_col: str = "tokens") -> DataFrame:
+    """Counts of all terms of each document, by feature: key, ``_counts``."""
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(n_features)], inputCol="_features",
+                                                   outputCol="_counts")
+    features = F.transform(tokens_col, lambda t: _feature(t, n_features))
+    return counter.transform(docs.select(key, features.alias("_features"))).select(key, "_counts")
+
+
+def lda_topics(docs: DataFrame, k: int = 10, key: str = "post_id", tokens_col: str = "tokens", seed: int = 7,
+               max_iter: int = 20, n_words: int = 10, n_features: int = 1 << 16):
+    """Fit LDA (online variational Bayes) on counts of hashed terms.  Returns
     (topic words: topic, rank, term, weight; document mixes: key, topic,
     weight, topic_mix) where ``topic`` in the mixes is the document's
-    dominant topic."""
-    used = _counts(docs, vocab, tokens_col).select(key, "_counts")
+    dominant topic.  A feature is named by its most frequent term."""
+    used = hashed_counts(docs, n_features, key, tokens_col)
     model = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", featuresCol="_counts",
                 topicDistributionCol="_mix").fit(used)
-    terms = vocab.table.select(F.col("term_id").alias("term_index"), "term")
-    words = (model.describeTopics(n_words)
-             .select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-             .select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
-                     F.col("col.termIndices").alias("term_index"),
-                     F.col("col.termWeights").alias("weight"))
-             .join(F.broadcast(terms), "term_index")
-             .select("topic", "rank", "term", "weight"))
+    top = (model.describeTopics(n_words)
+           .select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
+           .select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
+                   F.col("col.termIndices").cast("string").alias("feature"), F.col("col.termWeights").alias("weight")))
+    features = F.broadcast(top.select("feature").distinct())  # k * n_words rows at most
+    names = (explode_items(docs, [], tokens_col, "term")
+             .withColumn("feature", _feature("term", n_features))
+             .join(features, "feature").groupBy("feature", "term").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("feature").agg(F.min_by("term", F.struct(-F.col("n"), "term")).alias("term")))
+    words = top.join(names, "feature").select("topic", "rank", "term", "weight")
     mix = vector_to_array(F.col("_mix"))
-    # Documents without a vocabulary term get an all-zero mix and are left out.
+    # Documents without a term get an all-zero mix and are left out.
     mixes = model.transform(used).select(
         key, (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic"),
         F.array_max(mix).alias("weight"), mix.alias("topic_mix")).where(F.col("weight") > 0)

@@ -3,7 +3,7 @@
 The vocabulary is fitted on training rows only.  Its size is capped
 (``size``), which is what bounds everything that later goes to the driver or
 is broadcast: the term list for MLlib's ``CountVectorizerModel`` and the idf
-vector.  Topic discovery alone keeps every frequent term.
+vector.
 """
 
 from __future__ import annotations

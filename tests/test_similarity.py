@@ -8,9 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from damdamin.operators import exploration as X
 from damdamin.operators import features
 from damdamin.operators import similarity as SIM
-from damdamin.plans import explore_jobs as explore
 
 
 def _weights(docs):
@@ -109,18 +109,19 @@ def test_near_duplicate_pairs_with_sets_sharing_an_id(spark):
     assert got == pytest.approx({(1, 2): 9 / 11, (1, 4): 1.0, (2, 4): 9 / 11})
 
 
-def test_topics_are_learned_from_every_frequent_term(spark, monkeypatch):
-    class Learned(Exception):
-        pass
-
-    def learn(docs, vocab, *args, **kwargs):
-        raise Learned(vocab.size)
+def test_every_term_counts_in_topics_of_fixed_size(spark):
     n = features.DEFAULT_SIZE + 50
-    # No letter stands twice in a row, as stretched letters are shortened.
-    words = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.regexp_replace(
-        F.translate(i.cast("string"), "0123456789", "bcdfghjklm"), "(.)", "$1aqu"))
-    posts = spark.range(5).select(F.col("id").alias("post_id"), F.array_join(words, " ").alias("text"))
-    monkeypatch.setattr(explore, "current", lambda *args: posts)
-    monkeypatch.setattr(explore.X, "lda_topics", learn)
-    with pytest.raises(Learned, match=str(n)):
-        explore.topic_discovery(spark, "")
+    words = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: i.cast("string"))
+    counts = X.hashed_counts(spark.range(1).select(F.col("id").alias("post_id"), words.alias("tokens")), 1 << 10)
+    vector = counts.first()["_counts"]
+    assert vector.size == 1 << 10 and vector.values.sum() == n
+
+
+def test_topics_are_named_by_their_words(spark):
+    docs = spark.createDataFrame([(i, (["ganda", "linis"] if i % 2 else ["utang", "buwis"]) * 5) for i in range(60)],
+                                 "post_id long, tokens array<string>")
+    words, mixes = X.lda_topics(docs, k=2, n_words=2, n_features=256)
+    named = [(r["topic"], r["rank"], r["term"]) for r in words.collect()]
+    assert {r[:2] for r in named} == {(0, 1), (0, 2), (1, 1), (1, 2)}
+    assert {r[2] for r in named} <= {"ganda", "linis", "utang", "buwis"}
+    assert sorted(r["post_id"] for r in mixes.collect()) == list(range(60))
