@@ -28,7 +28,7 @@ from damdamin.llm.texts import text_slices
 from damdamin.llm.token_counts import count_long_text, with_token_counts
 from damdamin.llm.token_files import read_token_files, write_token_files
 from damdamin.llm.tokens import load_tokenizer
-from damdamin.llm.vector_search import top_k
+from damdamin.llm.vector_search import head_and_tail, sufficient, top_k
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "ta", "lu", "se", "ra", "ni") for b in
          ("", "ng", "la", "tok", "han", "sip", "mo", "yo")]
@@ -390,3 +390,25 @@ def test_vector_search_equals_brute_force(spark):
         assert sorted(rows) == [(k, i, -s) for k, (s, i) in enumerate(best, 1)]
     few = table.where("id < 5")
     assert top_k(few, few, 15).count() == 20
+    assert top_k(few.where("id < 0"), few, 15).count() == top_k(few, few.where("id < 0"), 15).count() == 0
+
+
+def test_vector_search_with_large_numbers_and_repeated_vectors(spark):
+    big = 2**29 + 1  # products pass the range in which floating-point numbers are exact
+    rows = [[big, 1], [big, 1], [big, 0], [1, 1], [-big, 3], []]
+    table = spark.createDataFrame(list(enumerate(rows)), "id long, vector array<long>")
+    found = top_k(table.where("id = 0"), table, 3).orderBy("rank").collect()
+    assert [(r["id"], r["score"]) for r in found] == [(1, big * big + 1), (2, big * big), (3, big + 1)]
+
+
+def test_vector_search_cutoff_spares_tail_scores():
+    """Vectors near one of 50 centres, as embeddings are."""
+    rng = np.random.default_rng(2)
+    centres = rng.normal(0, 20, (50, 64))
+    vectors = np.floor(centres[rng.integers(0, 50, 3000)] + rng.normal(0, 4, (3000, 64))).astype(np.int64)
+    queries, rows = head_and_tail(vectors[:100]), head_and_tail(vectors)
+    scores = vectors[:100] @ vectors.T
+    cutoff = np.sort(scores, axis=1)[:, -20]
+    enough = sufficient(queries, rows, queries.head @ rows.head.T, cutoff)
+    assert enough[scores >= cutoff[:, None]].all()
+    assert enough.mean() < 0.1
