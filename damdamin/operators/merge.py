@@ -30,22 +30,25 @@ def newest_per_key(rows: DataFrame, key: str, order_key: Column) -> DataFrame:
                                                                  for c in cols])
 
 
+def rows_in_reach(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
+                  ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """The stored rows in the ranges that ``batch`` has keys in; no other range is read.
+    One number for each such range passes through the driver."""
+    key_range = F.floor(F.col(key) / ids_per_range).cast("long")
+    touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+    return spark.read.parquet(table_dir).where(F.col(RANGE_COL).isin(touched))
+
+
 def merge_newest(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
                  order_key, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Merge ``batch`` into the table at ``table_dir`` (created on first use),
     keeping per key the row least by ``order_key`` (a function of a
     DataFrame's columns returning a sortable Column).  Returns the table.  Every merge
     into a table must use the same ``ids_per_range``."""
-    key_range = F.floor(F.col(key) / ids_per_range).cast("long")
-    incoming = batch.withColumn(RANGE_COL, key_range)
+    rows = batch.withColumn(RANGE_COL, F.floor(F.col(key) / ids_per_range).cast("long"))
     if path_exists(spark, table_dir):
-        stored = spark.read.parquet(table_dir)
-        touched = incoming.select(RANGE_COL).distinct()
-        # Only the ranges that receive rows are read and rewritten.
-        affected = stored.join(F.broadcast(touched), RANGE_COL, "left_semi")
-        rows = affected.unionByName(incoming.select(*stored.columns))
-    else:
-        rows = incoming
+        stored = rows_in_reach(spark, table_dir, batch, key, ids_per_range)
+        rows = stored.unionByName(rows.select(*stored.columns))
     merged = checkpointed(newest_per_key(rows, key, order_key()))
     (merged.hint("rebalance", RANGE_COL).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -3,7 +3,7 @@
 Parent links are followed by pointer doubling: each round joins the
 unfinished rows with the table itself on (ancestor = post), doubling the
 length of chain each row has covered, so a chain of depth d needs about
-log2(d) rounds.  Each round is checkpointed to the session's checkpoint
+log2(d) rounds.  Each round writes only its unfinished rows to the session's checkpoint
 folder, which cuts the lineage and survives lost executors.  Chains that are
 still open once the covered length exceeds the number of posts must run into
 a cycle: their members and descendants get a null root and depth -1.  A hot
@@ -37,24 +37,21 @@ def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
                      (F.col("parent_id").isNull() | F.col("_known").isNull()).alias("done"),
                      (F.col("parent_id").isNotNull() & F.col("_known").isNull()).alias("orphan")))
     state = state.checkpoint()
+    links.unpersist()
+    finished, unfinished = state.where("done"), state.where("not done")
     covered = 1
-    rounds = 0
-    while rounds < max_rounds:
-        open_rows = state.where(~F.col("done")).count()
-        if open_rows == 0 or covered > n_posts:
+    for _ in range(max_rounds):
+        if covered > n_posts or unfinished.isEmpty():
             break
-        step = state.select(F.col("post_id").alias("anc"), F.col("anc").alias("next_anc"),
-                            F.col("depth").alias("add"), F.col("done").alias("next_done"),
-                            F.col("orphan").alias("next_orphan"))
-        todo = state.where(~F.col("done")).join(step, "anc")
-        advanced = todo.select("post_id", F.col("next_anc").alias("anc"),
-                               (F.col("depth") + F.col("add")).alias("depth"),
-                               F.col("next_done").alias("done"),
-                               F.col("next_orphan").alias("orphan"))
-        state = state.where(F.col("done")).unionByName(advanced).checkpoint()
+        step = finished.unionByName(unfinished).select(
+            F.col("post_id").alias("anc"), F.col("anc").alias("next_anc"), F.col("depth").alias("add"),
+            F.col("done").alias("next_done"), F.col("orphan").alias("next_orphan"))
+        advanced = unfinished.join(step, "anc").select(
+            "post_id", F.col("next_anc").alias("anc"), (F.col("depth") + F.col("add")).alias("depth"),
+            F.col("next_done").alias("done"), F.col("next_orphan").alias("orphan")).checkpoint()
+        finished, unfinished = finished.unionByName(advanced.where("done")), advanced.where("not done")
         covered *= 2
-        rounds += 1
-    links.unpersist()
+    state = finished.unionByName(unfinished)
     in_cycle = ~F.col("done")
     return state.select("post_id",
                         F.when(in_cycle, F.lit(None).cast("long")).otherwise(F.col("anc"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from damdamin.operators.merge import merge_newest
+from damdamin.operators.merge import merge_newest, rows_in_reach
 from damdamin.operators.topics import topics_column
 from damdamin.operators.versions import POST_COLUMNS, current_posts, post_date, version_order_key
 from damdamin.plans.store import checkpointed, path_exists
@@ -29,14 +29,16 @@ def topic_trend(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_topic_trend(spark: SparkSession, folder: str, batch: DataFrame, model, by_topic: dict
                         ) -> DataFrame:
     """Take in a batch of scraped posts and return the chart; repeating a batch changes nothing."""
-    scored = (model.predict(current_posts(batch.select(*POST_COLUMNS)), keep_tokens=True)
-              .withColumn("topics", topics_column("tokens", by_topic))
-              .withColumn("post_date", post_date())
-              .select(*POST_COLUMNS, "predicted", "post_date", "topics"))
-    stored = spark.read.parquet(f"{folder}/posts").select(scored.columns) \
-        if path_exists(spark, f"{folder}/posts") else scored.limit(0)
-    before = stored.select("post_id", version_order_key().alias("kept"),
-                           F.col("post_date").alias("left_date"))
+    posts = f"{folder}/posts"
+    scored = checkpointed(model.predict(current_posts(batch.select(*POST_COLUMNS)), keep_tokens=True)
+                          .withColumn("topics", topics_column("tokens", by_topic))
+                          .withColumn("post_date", post_date())
+                          .select(*POST_COLUMNS, "predicted", "post_date", "topics"))
+    stored, reached = scored.limit(0), scored.limit(0)
+    if path_exists(spark, posts):
+        stored, reached = spark.read.parquet(posts), rows_in_reach(spark, posts, scored, "post_id")
+    before = reached.join(scored.select("post_id"), "post_id", "left_semi").select(
+        "post_id", version_order_key().alias("kept"), F.col("post_date").alias("left_date"))
     fresh = checkpointed(scored.join(before, "post_id", "left")
                          .where(F.col("kept").isNull() | (version_order_key() < F.col("kept")))
                          .drop("kept"))
@@ -55,5 +57,5 @@ def refresh_topic_trend(spark: SparkSession, folder: str, batch: DataFrame, mode
     chart = days.join(counts.withColumn("share", share), "post_date", "left").fillna(0, ["n"])
     (chart.hint("rebalance", "post_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("post_date").parquet(f"{folder}/chart"))
-    merge_newest(spark, f"{folder}/posts", arrived, "post_id", version_order_key)
+    merge_newest(spark, posts, arrived, "post_id", version_order_key)
     return topic_trend(spark, folder)

@@ -96,6 +96,16 @@ def test_near_duplicate_pairs_equal_brute_force(spark):
         assert abs(truth[key] - j) < 1e-12
 
 
+def test_a_large_bucket_of_copies_is_joined_in_parts(spark):
+    """50 sets with one odd token each, cut into blocks of 3, beside an empty and a null set."""
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, words + [f"x{i}"]) for i in range(50)] + [(98, []), (99, None)]
+    df = spark.createDataFrame(rows, "id long, token_set array<string>")
+    got = SIM.near_duplicate_pairs(df, block_sets=3).collect()
+    assert {(r.id_a, r.id_b) for r in got} == set(itertools.combinations(range(50), 2))
+    assert {round(r.jaccard, 9) for r in got} == {round(40 / 42, 9)}
+
+
 def test_near_duplicate_pairs_with_sets_sharing_an_id(spark):
     # Two edits of post 1 are different contents with the same lowest id.
     a = [f"w{i}" for i in range(10)]

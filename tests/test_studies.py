@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, spark_rows, tables_root
 
 from damdamin.operators import evaluation as E
-from damdamin.operators.merge import RANGE_COL, merge_newest
+from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
 from damdamin.operators.topics import tag_topics, topic_arrays
 from damdamin.plans import insight_jobs as insight
 from damdamin.plans import releases, study_jobs
@@ -120,6 +120,8 @@ def test_a_small_merge_rewrites_few_partitions(spark, scratch_dir):
     merge_newest(spark, table, spark.range(1000).withColumn("age", F.lit(5)), "id", lambda: F.col("age"), 100)
     before = {d: os.listdir(f"{table}/{d}") for d in os.listdir(table) if RANGE_COL in d}
     batch = spark.createDataFrame([(250, 1), (251, 9)], "id long, age int")
+    plan = rows_in_reach(spark, table, batch, "id", 100)._jdf.queryExecution().toString()
+    assert f"PartitionFilters: [isnotnull({RANGE_COL}" in plan
     merged = merge_newest(spark, table, batch, "id", lambda: F.col("age"), 100)
     assert {r["id"]: r["age"] for r in merged.where("id in (250, 251)").collect()} == {250: 1, 251: 5}
     assert merged.count() == 1000
