@@ -119,17 +119,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 row = batch.slice(i, 1)
                 ids = np.frombuffer(row.column("ids")[0].as_buffer(), width)
                 stream, checkpoints = code.encode(ids)
-                start = row.column("start")[0].as_py() + bases[row.column("range_no")[0].as_py()]
+                range_no = row.column("range_no")
+                start = row.column("start")[0].as_py() + bases[range_no[0].as_py()]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([start]), row.column("doc_ids"), row.column("counts"),
+                    range_no, pa.array([start]), row.column("doc_ids"), row.column("counts"),
                     pa.array([checkpoints], pa.list_(pa.int64())), pa.array([stream])],
-                    names=["start", "doc_ids", "counts", "checkpoints", "stream"])
+                    names=["range_no", "start", "doc_ids", "counts", "checkpoints", "stream"])
 
-    # Files are numbered in the order of the ranges, so blocks read file by file are in order.
-    (blocks.repartitionByRange("range_no", "start").sortWithinPartitions("range_no", "start")
-     .mapInArrow(compress, "start long, doc_ids array<long>, counts array<long>, "
-                          "checkpoints array<long>, stream binary")
-     .write.parquet(f"{path}/blocks"))
+    # One file per range, numbered as the range, so blocks read file by file are in order.
+    (blocks.mapInArrow(compress, "range_no int, start long, doc_ids array<long>, counts array<long>, "
+                                 "checkpoints array<long>, stream binary")
+     .repartitionById(max(before, default=0) + 1, "range_no").sortWithinPartitions("start")
+     .drop("range_no").write.parquet(f"{path}/blocks"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
