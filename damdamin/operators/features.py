@@ -8,7 +8,10 @@ vector.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,19 @@ class Vocabulary:
     def size(self) -> int:
         return len(self.terms)
 
+    def at_least(self, min_df: int) -> Vocabulary:
+        """The part of the vocabulary that a higher ``min_df`` gives: terms are in order of
+        falling document frequency, so it is the beginning."""
+        n = bisect_right(self.idf, _idf(self.n_docs, min_df))
+        if not n:
+            raise NothingToLearn(f"empty vocabulary: no term reaches min_df {min_df}")
+        return Vocabulary(self.table.where(F.col("doc_freq") >= min_df), self.terms[:n],
+                          self.idf[:n], self.n_docs)
+
+
+def _idf(n_docs: int, doc_freq: int) -> float:
+    return math.log((n_docs + 1) / (doc_freq + 1))
+
 
 def document_frequencies(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Per term: number of documents containing it."""
@@ -46,9 +62,9 @@ def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = D
     frequency (desc) then term (code point order), cut at ``size`` (None
     keeps all) and numbered from 0, with ``idf = ln((N + 1) / (doc_freq + 1))``.
 
-    The top-``size`` cut does not funnel every term through one task: a small
-    histogram of document frequencies gives the cut-off frequency first, so
-    only about ``size`` rows reach the final ordering."""
+    A small histogram of document frequencies gives the cut-off frequency
+    first.  Where more terms tie there than fit, they are sorted in ranges and
+    fetched range by range until ``size`` is reached, so no task holds them all."""
     docs = train.select(tokens_col)
     n_docs = docs.count()
     df = document_frequencies(docs, tokens_col).filter(F.col("doc_freq") >= min_df)
@@ -63,15 +79,14 @@ def fit_vocabulary(train: DataFrame, tokens_col: str = "tokens", min_df: int = D
                 break
         kept = (df.filter(F.col("doc_freq") >= cutoff)
                 .orderBy(F.col("doc_freq").desc(), F.col("term").asc()))
-        rows = (kept if size is None else kept.limit(size)).collect()
+        rows = kept.collect() if size is None or above <= size else list(islice(kept.toLocalIterator(), size))
     finally:
         df.unpersist()
     if not rows:
         raise NothingToLearn("empty vocabulary: no term reaches min_df "
                              f"{min_df} in {n_docs} training documents")
-    import math
     terms = tuple(r["term"] for r in rows)
-    idf = tuple(math.log((n_docs + 1) / (r["doc_freq"] + 1)) for r in rows)
+    idf = tuple(_idf(n_docs, r["doc_freq"]) for r in rows)
     spark = train.sparkSession
     table = spark.createDataFrame(
         [(t, i, int(r["doc_freq"]), w) for i, (t, r, w) in enumerate(zip(terms, rows, idf))],

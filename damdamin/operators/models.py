@@ -102,11 +102,12 @@ def _labelled(train: DataFrame, encoder: LabelEncoder, label_col: str) -> DataFr
 
 def fit_naive_bayes(train: DataFrame, encoder: LabelEncoder, vocab: Vocabulary,
                     alpha: float = 1.0, binary: bool = False, text_col: str = "text",
-                    label_col: str = "label", weight_col: str | None = None) -> SentimentModel:
+                    label_col: str = "label", weight_col: str | None = None,
+                    token_stages: tuple = ()) -> SentimentModel:
     """Multinomial naive Bayes on term counts (or 0/1 presence with
-    ``binary``).  MLlib's estimates: prior (n_c + a) / (N + K a) and
+    ``binary``).  ``token_stages`` rewrite the tokens before they are counted.  MLlib's estimates: prior (n_c + a) / (N + K a) and
     likelihood (count + a) / (class tokens + a |V|)."""
-    prep = PipelineModel(stages=[text_stage(text_col),
+    prep = PipelineModel(stages=[text_stage(text_col), *token_stages,
                                  count_vectorizer(vocab, TOKENS, FEATURES, binary=binary)])
     data = _labelled(prep.transform(train), encoder, label_col)
     nb = NaiveBayes(featuresCol=FEATURES, labelCol="_label", smoothing=alpha,

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,3 +94,18 @@ def learn_subwords(tokens: DataFrame, steps: int = 300, column: str = "token") -
                 joined = F.replace(joined, F.lit(f"<{left}><{right}>"), F.lit(f"<{left}{right}>"))
             words, open_joins = checkpointed(words.select(joined.alias("pieces"), "n")), []
     return learned
+
+
+def pieces_stage(joins: list[tuple[str, str]], column: str) -> SQLTransformer:
+    """A storable pipeline stage that puts the pieces of tokens in place of the tokens in an
+    array column.  Each token is cut into code points, then ``joins`` are made in their order,
+    none across tokens.  An empty array stays empty."""
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    cut = f"regexp_replace(array_join(`{column}`, ' '), '([^ ])', '<$1>')"
+    pairs = ", ".join(quoted(f"<{left}><{right}>") for left, right in joins)
+    joined = (f"aggregate(array({pairs}), {cut}, (done, pair) -> replace(done, pair, replace(pair, '><', '')))"
+              if joins else cut)
+    return SQLTransformer(statement=f"SELECT * EXCEPT (`{column}`), regexp_extract_all({joined}, '<([^>]+)>', 1) "
+                                    f"AS `{column}` FROM __THIS__")

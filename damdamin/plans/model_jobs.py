@@ -110,14 +110,14 @@ def _macro_row(pred: DataFrame, labels, **kw) -> DataFrame:
 
 def validate_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes over the (min_df, alpha) grid, fitted on train rows and
-    scored on validation rows only."""
+    scored on validation rows only.  Words are counted once for the whole grid."""
     training = S.training_set(spark, tables_dir)
     train = split(training, "train").persist()
     val = split(training, "validation").persist()
     try:
-        rows = []
+        rows, vocab = [], fit_vocabulary(with_tokens(train), "tokens", min(m for m, _ in NB_GRID))
         for order, (min_df, alpha) in enumerate(NB_GRID):
-            model = fit_model(train, M.NB, min_df=min_df, alpha=alpha)
+            model = fit_model(train, M.NB, min_df=min_df, alpha=alpha, vocab=vocab)
             pred = model.predict(val)
             axes = E.axis_labels(pred, model.labels)
             rows.append(_macro_row(pred, axes).select(
@@ -232,10 +232,11 @@ def tune_families(training: DataFrame, out: str) -> None:
     test = split(training, "test")
     results = []
     try:
+        vocab = fit_vocabulary(with_tokens(train), "tokens", min(m for m, _ in NB_GRID))
         for family, grid in FAMILY_GRIDS.items():
             best, best_f1 = None, None
             for settings in grid:
-                model = fit_model(train, family, **settings)
+                model = fit_model(train, family, vocab=vocab, **settings)
                 f1 = E.summary_metrics(model.predict(val), E.axis_labels(val, model.labels)) \
                     .first()["macro_f1"]
                 if best_f1 is None or f1 > best_f1:

@@ -23,8 +23,9 @@ from damdamin.operators.propagation import spread_labels as spread
 from damdamin.operators.resampling import f1_intervals
 from damdamin.operators.topics import topic_arrays, topics_column
 from damdamin.plans import sentiment as S
-from damdamin.plans.bundle import load_bundle, save_bundle
+from damdamin.plans.bundle import Bundle, load_bundle, save_bundle
 from damdamin.plans.corpus_jobs import keywords
+from damdamin.plans.label_jobs import learn_subwords
 from damdamin.plans.model_jobs import compared_predictions, test_predictions
 from damdamin.plans.review_jobs import review_bundle, review_training_set
 from damdamin.plans.store import checkpointed, stored_once
@@ -250,6 +251,35 @@ def _vocabulary_size(train: DataFrame) -> int:
         return 0
 
 
+def train_subword_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the sentiment model gets better when it reads pieces of words, as affixes scatter
+    one meaning over many words.  The subword model's bundle is stored beside the result; its
+    settings hold the joins."""
+    folder = S.result_folder(spark, tables_dir, "train_subword_model", S.TRAINING_INPUTS)
+    path = stored_once(spark, folder, RESULT, lambda out: compare_subwords(
+        S.training_set(spark, tables_dir), S.sentiment_bundle(spark, tables_dir),
+        [(r["left_piece"], r["right_piece"]) for r in learn_subwords(spark, tables_dir).orderBy("step").collect()],
+        out))
+    return spark.read.parquet(f"{path}/result")
+
+
+def compare_subwords(training: DataFrame, words: Bundle, joins: list[tuple[str, str]], out: str) -> None:
+    """Train and store the subword model and write both models' macro F1; the validation rows
+    decide which is best, a tie going to words."""
+    pieces = train_and_store(training, f"{out}/subwords", joins=joins)[0]
+    held_out, rows = split(training, "validation", "test"), []
+    for name, model, n_terms in (("words", words.model, words.vocabulary.count()),
+                                 ("subwords", pieces, pieces.vocabulary.size)):
+        f1 = {r["split"]: r["macro_f1"] for r in
+              E.grouped_metrics(model.predict(held_out), ("split",), L.VALID_LABELS).collect()}
+        rows.append((name, n_terms, f1.get("validation", 0.0), f1.get("test", 0.0)))
+    best = max(rows, key=lambda r: round(r[2], 6))[0]  # the first of equals
+    training.sparkSession.createDataFrame(
+        [(*r, r[0] == best) for r in rows],
+        "model string, n_terms long, val_macro_f1 double, test_macro_f1 double, is_best boolean").coalesce(1) \
+        .write.parquet(f"{out}/result")
+
+
 def spread_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A label for every post with content, spread from the train rows along shared wording.  The
     macro F1 on validation and test rows is stored beside the result, as ``report``."""

@@ -10,7 +10,8 @@ from damdamin.operators import dataset as D
 from damdamin.operators import evaluation as E
 from damdamin.operators import models as M
 from damdamin.operators.encoding import fit_label_encoder
-from damdamin.operators.features import fit_vocabulary
+from damdamin.operators.features import Vocabulary, fit_vocabulary
+from damdamin.operators.subwords import pieces_stage
 from damdamin.plans.bundle import save_bundle
 
 
@@ -24,24 +25,35 @@ def with_tokens(df: DataFrame) -> DataFrame:
 
 def fit_model(train: DataFrame, family: str = M.NB, min_df: int = 5, alpha: float = 1.0,
               reg: float = 0.01, max_iter: int = 50, binary: bool = False,
-              weighted: bool = False) -> M.SentimentModel:
+              weighted: bool = False, vocab: Vocabulary | None = None,
+              joins: list[tuple[str, str]] | None = None) -> M.SentimentModel:
     """Fit encoder, vocabulary and one model family on training rows that
-    carry ``text``, ``content`` and ``label``."""
+    carry ``text``, ``content`` and ``label``.
+
+    ``vocab`` is a vocabulary of the same rows with ``min_df`` or less, if there is one already.
+    With ``joins``, naive Bayes reads the pieces of words that these joins make."""
+    if joins is not None and family != M.NB:
+        raise ValueError("only naive Bayes reads pieces of words")
     encoder = fit_label_encoder(train)
-    vocab = fit_vocabulary(with_tokens(train), "tokens", min_df)
+    if vocab is None:
+        words = with_tokens(train)
+        vocab = fit_vocabulary(words if joins is None else pieces_stage(joins, "tokens").transform(words),
+                               "tokens", min_df)
+    vocab = vocab.at_least(min_df)
     weight_col = None
     if weighted:
         train = D.with_class_weights(train, D.class_weights(train))
         weight_col = "weight"
     if family == M.NB:
-        model = M.fit_naive_bayes(train, encoder, vocab, alpha, binary=binary, weight_col=weight_col)
+        model = M.fit_naive_bayes(train, encoder, vocab, alpha, binary=binary, weight_col=weight_col,
+                                  token_stages=() if joins is None else (pieces_stage(joins, M.TOKENS),))
     elif family == M.LR:
         model = M.fit_logistic_regression(train, encoder, vocab, reg, max_iter, weight_col=weight_col)
     elif family == M.SVM:
         model = M.fit_linear_svm(train, encoder, vocab, reg, max_iter, weight_col=weight_col)
     else:
         raise ValueError(f"unknown model family {family!r}")
-    model.settings.update({"min_df": min_df})
+    model.settings.update({"min_df": min_df} | ({} if joins is None else {"joins": joins}))
     return model
 
 

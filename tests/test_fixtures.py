@@ -12,7 +12,7 @@ from damdamin.operators import analysis as A
 from damdamin.operators import dataset as D
 from damdamin.operators import evaluation as E
 from damdamin.operators import topics as TP
-from damdamin.operators.encoding import fit_label_encoder
+from damdamin.operators.encoding import NothingToLearn, fit_label_encoder
 from damdamin.operators.features import fit_vocabulary, term_counts, tfidf_weights
 from damdamin.operators.models import fit_naive_bayes
 from damdamin.plans.bundle import load_bundle, save_bundle
@@ -254,3 +254,18 @@ def test_bundle_round_trip_and_missing_manifest(spark, train_df, scratch_dir):
     assert before == after
     with pytest.raises(FileNotFoundError):
         load_bundle(spark, f"{scratch_dir}/nothing-here")
+
+
+def test_vocabulary_of_many_equal_terms(spark):
+    words = [f"w{i:03}" for i in range(200)]
+    docs = spark.createDataFrame([(words,), (words + ["z"],), (["z", "a"],), (["z"],), (["a"],), (["b"],)],
+                                 "tokens array<string>")
+    vocab = fit_vocabulary(docs, "tokens", 1, size=120)
+    assert vocab.terms == ("z", "a", *words[:118])
+    whole = fit_vocabulary(docs, "tokens", 1)
+    for min_df in (1, 2, 3):
+        part, own = whole.at_least(min_df), fit_vocabulary(docs, "tokens", min_df)
+        assert (part.terms, part.idf) == (own.terms, own.idf)
+        assert sorted(part.table.collect()) == sorted(own.table.collect())
+    with pytest.raises(NothingToLearn):
+        whole.at_least(4)

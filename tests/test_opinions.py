@@ -17,7 +17,7 @@ from damdamin.operators.change_points import best_periods
 from damdamin.operators.dataset import row_changes
 from damdamin.operators.propagation import spread_labels
 from damdamin.operators.resampling import f1_intervals
-from damdamin.operators.subwords import learn_subwords
+from damdamin.operators.subwords import learn_subwords, pieces_stage
 from damdamin.plans.label_jobs import weigh_annotators
 from damdamin.plans.opinion_jobs import correct_shares, subtotals, true_shares
 
@@ -196,6 +196,12 @@ def test_subwords_equal_plain_merging(spark):
                     t[i:i + 2] = [left + right]
                 i += 1
     assert learn_subwords(spark.createDataFrame([(t,) for t in tokens], "token string"), 60) == expected
+    rows = spark.createDataFrame([(1, tokens), (2, []), (3, ["can't", "𝒳"])], "id int, tokens array<string>")
+    cut = {r["id"]: r["tokens"] for r in pieces_stage([e[:2] for e in expected], "tokens").transform(rows).collect()}
+    assert cut[1] == [piece for t in split for piece in t] and cut[2] == []
+    assert "".join(cut[3]) == "can't𝒳" and cut[3][-1] == "𝒳"
+    plain = pieces_stage([("n", "'"), ("n'", "t")], "tokens").transform(rows.where("id = 3")).first()
+    assert plain["tokens"] == ["c", "a", "n't", "𝒳"]
 
 
 def test_labels_spread_through_unlabelled_texts(spark):

@@ -10,13 +10,15 @@ from table_checks import assert_same_rows, spark_rows, tables_root
 
 from damdamin.operators import evaluation as E
 from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
+from damdamin.operators.subwords import learn_subwords
 from damdamin.operators.topics import tag_topics, topic_arrays
 from damdamin.plans import insight_jobs as insight
 from damdamin.plans import releases, study_jobs
 from damdamin.plans import sentiment as S
+from damdamin.plans.bundle import load_bundle
 from damdamin.plans.corpus_jobs import keywords
 from damdamin.plans.topic_trend import refresh_topic_trend
-from damdamin.plans.training import split
+from damdamin.plans.training import split, train_and_store
 from damdamin.streaming import posts as ST
 
 
@@ -49,6 +51,28 @@ def test_grouped_metrics(spark):
     assert fixed["macro_f1"] == pytest.approx(4 / 9)
 
 
+def test_subword_model_reads_unseen_forms(spark, scratch_dir):
+    """Made-up posts whose held-out words share only their root with the train words."""
+    rows = []
+    for i in range(80):
+        root, label = (("ganda", "positive"), ("bulok", "negative"))[i % 2]
+        part = ("train", "train", "train", "validation", "test")[i // 2 % 5]
+        text = f"{'na' if part == 'train' else 'pinaka'}{root}"
+        rows.append((i, text, text, label, part, i // 2 % 5))
+    training = spark.createDataFrame(rows, training_rows(spark, 1).schema)
+    train_and_store(training, f"{scratch_dir}/words")
+    joins = learn_subwords(training.where("split = 'train'").select(F.col("content").alias("token")), 8)
+    study_jobs.compare_subwords(training, load_bundle(spark, f"{scratch_dir}/words"),
+                                [j[:2] for j in joins], f"{scratch_dir}/study")
+    found = {r["model"]: r for r in spark.read.parquet(f"{scratch_dir}/study/result").collect()}
+    assert found["subwords"]["test_macro_f1"] == pytest.approx(2 / 3)  # no row is neutral
+    assert found["words"]["test_macro_f1"] < 0.4
+    assert found["subwords"]["is_best"] and not found["words"]["is_best"]
+    bundle = load_bundle(spark, f"{scratch_dir}/study/subwords")
+    assert [tuple(j) for j in bundle.model.settings["joins"]] == [j[:2] for j in joins]
+    assert bundle.model.predict(training.where("split = 'test'")).where("predicted = label").count() == 16
+
+
 def test_wrong_labels_are_found(spark):
     found = study_jobs.find_suspect_labels(training_rows(spark, 60, wrong={7, 20})).collect()
     assert sorted((r["post_id"], r["label"], r["suggested"]) for r in found) == [
