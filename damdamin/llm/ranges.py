@@ -29,7 +29,9 @@ def with_ranges(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE,
     cut = Bucketizer(splits=splits, inputCol="range_key", outputCol="range_bucket",
                      handleInvalid="keep")
     whole = df.select(F.struct("*").alias("row"), F.col(key).cast("double").alias("range_key"))
-    return cut.transform(whole).select("row.*", F.col("range_bucket").cast("int").alias(name))
+    last = F.lit(len(splits) - 1)  # the bucketizer leaves null keys without a bucket
+    return cut.transform(whole).select(
+        "row.*", F.coalesce(F.col("range_bucket").cast("int"), last).alias(name))
 
 
 def with_running_totals(df: DataFrame, order: list, totals: dict[str, str],

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
-from damdamin.llm import language_id, line_dedup, token_files
+from damdamin.llm import language_id, line_dedup, sharding, token_files
 from damdamin.llm.components import connected_components
 from damdamin.llm.huffman import Code, code_lengths
 from damdamin.llm.language_id import train, with_language
@@ -22,6 +22,7 @@ from damdamin.llm.line_dedup import remove_boilerplate
 from damdamin.llm.mixing import mix, natural_weights, schedule
 from damdamin.llm.near_duplicates import near_duplicates
 from damdamin.llm.packing import pack_documents, pack_files_in_order, plan
+from damdamin.llm.ranges import with_ranges
 from damdamin.llm.sharding import balanced_shards
 from damdamin.llm.simhash import BITS, fingerprints_of, with_fingerprints, within_radius
 from damdamin.llm.texts import text_slices
@@ -376,6 +377,20 @@ def test_shards_are_contiguous_and_balanced(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_equal_plain_cuts_with_null_equal_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "with_ranges", lambda df, key: with_ranges(df, key, 40))
+    rng = random.Random(9)
+    rows = [(rng.choice([None, *range(90)]), rng.choice([0, 1, 8, 50, 3_000])) for _ in range(400)] + [(5, 8)] * 60
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, size long"), 6)
+    expected, before, slots = [], 0, Counter()
+    for key, size in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
+        shard = min(5, (2 * before + size) * 6 // (2 * sum(r[1] for r in rows)))
+        expected.append((key, size, shard, slots[shard]))
+        slots[shard] += 1
+        before += size
+    assert Counter(map(tuple, found.select("doc_id", "size", "shard", "slot").collect())) == Counter(expected)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (400, 6))  # small numbers give many ties
