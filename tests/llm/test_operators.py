@@ -263,6 +263,14 @@ def test_token_files_hold_all_ids_in_order(spark, odd_documents, tokenizer, tmp_
     assert not rows
 
 
+def test_token_files_keep_documents_without_an_id_last(spark, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "ROWS_PER_RANGE", 9)
+    docs = spark.createDataFrame([(i if i % 4 else None, "ang ganda") for i in range(60)], "doc_id long, text string")
+    write_token_files(docs, tokenizer, f"{tmp_path}/ids")
+    rows = sorted(read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [i for i in range(60) if i % 4] + [None] * 15
+
+
 def test_packing_leaves_no_gap_and_cuts_only_long_documents(spark, odd_documents, tokenizer):
     rows = pack_documents(odd_documents, tokenizer, capacity=256).collect()
     sequences, documents = {}, {}
