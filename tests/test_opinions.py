@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from damdamin.operators import annotators as AN
 from damdamin.operators import timing
@@ -18,6 +19,7 @@ from damdamin.operators.dataset import row_changes
 from damdamin.operators.propagation import spread_labels
 from damdamin.operators.resampling import f1_intervals
 from damdamin.operators.subwords import learn_subwords, pieces_stage
+from damdamin.operators.topics import topics_column
 from damdamin.plans.label_jobs import weigh_annotators
 from damdamin.plans.opinion_jobs import correct_shares, subtotals, true_shares
 
@@ -86,6 +88,13 @@ def test_previous_event_with_ties_gaps_and_nulls(spark):
         assert found[i] == (max(earlier)[1] if earlier else None)
 
 
+def test_tokens_are_worked_out_once_for_their_topics(spark):
+    # A word that changes each time it is worked out can have both topics or none.
+    coin = F.array(F.when(F.expr("rand() < 0.5"), "a").otherwise("b"))
+    topics = spark.range(200).select(topics_column(coin, {"x": ["a"], "y": ["b"]}).alias("t")).collect()
+    assert {tuple(r.t) for r in topics} == {("x",), ("y",)}
+
+
 @pytest.mark.parametrize("block", [1_000, 7])
 def test_coordinated_accounts_equal_brute_force_in_a_busy_hour(spark, monkeypatch, block):
     monkeypatch.setattr(timing.close_pairs, "__defaults__", (block,))
