@@ -32,16 +32,20 @@ def with_content(df: DataFrame, text_col: str = "text") -> DataFrame:
 def dedup_corpus(labelled: DataFrame, key: str = "post_id", text_col: str = "text") -> DataFrame:
     """One row per non-empty content: the lowest ``key`` when every copy has
     the same label; contents whose copies disagree are dropped.  Also carries
-    the kept row's text and the number of copies."""
-    c = with_content(labelled, text_col).filter(F.col("content") != "")
+    the kept row's text and the number of copies.
+
+    Empty contents are dropped after the grouping.  A filter before it would move below the join
+    that made ``labelled`` and split the unlabelled texts into words as well."""
+    c = with_content(labelled, text_col)
     per = (c.groupBy("content")
            .agg(F.min(key).alias(key),
                 F.min_by(text_col, key).alias(text_col),
                 F.min("label").alias("label"),
                 F.max("label").alias("max_label"),
-                F.count(F.lit(1)).alias("n_copies"))
-           .filter(F.col("label") == F.col("max_label"))
-           .drop("max_label"))
+                F.count(F.lit(1)).alias("n_copies"),
+                F.max(F.size("tokens")).alias("n_tokens"))
+           .filter((F.col("label") == F.col("max_label")) & (F.col("n_tokens") > 0))
+           .drop("max_label", "n_tokens"))
     return per.select(key, text_col, "content", "label", "n_copies")
 
 

@@ -16,7 +16,7 @@ from damdamin.operators import evaluation as E
 from damdamin.operators.encoding import NothingToLearn
 from damdamin.operators.labels import VALID_LABELS
 from damdamin.plans.bundle import Bundle, load_bundle
-from damdamin.plans.store import path_exists, stored_once
+from damdamin.plans.store import checkpointed, path_exists, stored_once
 from damdamin.plans.training import split, train_and_store
 
 SCHEMA = ("version int, n_train bigint, val_macro_f1 double, test_macro_f1 double, "
@@ -49,7 +49,8 @@ def release(spark: SparkSession, folder: str, version: int, train: DataFrame, he
     version again changes nothing."""
     if releases(spark, folder).where(F.col("version") == version).count():
         return
-    f1 = {}
+    # Kept, as fitting reads the rows many times.
+    train, f1 = checkpointed(train), {}
     try:
         model = model_of(spark, folder, version, lambda path: train_and_store(
             train.unionByName(held_out), path)).model

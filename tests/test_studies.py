@@ -106,6 +106,15 @@ def test_only_a_better_version_serves(spark, scratch_dir):
     assert releases.model_of(spark, scratch_dir, 4).manifest["parts"]["training_data"] == 36
 
 
+def test_only_labelled_texts_are_split_into_words(spark):
+    posts = spark.createDataFrame([(1, "maganda"), (2, "!!"), (3, "pangit")], "post_id long, text string")
+    labels = spark.createDataFrame([(1, "positive"), (2, "negative")], "post_id long, label string")
+    rows = S.build_training_set(posts, labels)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "regexp" in line]
+    assert [(r.post_id, r.content) for r in rows.collect()] == [(1, "maganda")]
+
+
 def test_slices_add_up_to_the_test_rows(spark, tables):
     rows = study_jobs.evaluate_by_slice(spark, tables).collect()
     n = split(S.training_set(spark, tables), "test").count()
