@@ -71,6 +71,16 @@ def test_cosine_top_k_keeps_lowest_id_among_many_ties(spark):
     assert [got[(1, i)][0] for i in range(1, 6)] == [10, 11, 12, 13, 14]
 
 
+def test_cosine_top_k_sends_queries_in_parts(spark):
+    rng = random.Random(5)
+    docs = {d: {t: rng.choice([0.5, 1.0, 2.0]) for t in rng.sample(range(9), 3)} for d in range(80)}
+    query, reference = {d: v for d, v in docs.items() if d < 30}, {d: v for d, v in docs.items() if d >= 30}
+    got = {(x.query_id, x.rank): x.ref_id for x in SIM.cosine_top_k(
+        *[spark.createDataFrame(_weights(side), "post_id long, term_id int, weight double")
+          for side in (query, reference)], 4, block_docs=7, postings=20).collect()}
+    assert got == {at: ref for at, (ref, _) in _brute_top_k(query, reference, 4).items()}
+
+
 def test_near_duplicate_pairs_equal_brute_force(spark):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(40)]
