@@ -106,6 +106,13 @@ def test_near_duplicate_pairs_equal_brute_force(spark):
         assert abs(truth[key] - j) < 1e-12
 
 
+def test_unlike_sets_of_one_bucket_are_no_candidates(spark):
+    # Half of the words are the same, so with one hash per bucket the sets share many buckets.
+    rows = [(i, [f"w{j}" for j in range(10)] + [f"x{i}-{j}" for j in range(10)]) for i in range(20)]
+    sets = spark.createDataFrame(rows, "uid long, token_set array<string>")
+    assert SIM.candidate_pairs(sets, 0.8, bands=12, rows=1).count() == 0
+
+
 def test_a_large_bucket_of_copies_is_joined_in_parts(spark):
     """50 sets with one odd token each, cut into blocks of 3, beside an empty and a null set."""
     words = [f"w{i}" for i in range(40)]
