@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from damdamin.functions.text import explode_items
 from damdamin.operators.features import Vocabulary, count_vectorizer, idf_scaler
+from damdamin.plans.store import checkpointed
 
 
 def _counts(docs: DataFrame, vocab: Vocabulary, tokens_col: str) -> DataFrame:
@@ -65,7 +66,9 @@ def lda_topics(docs: DataFrame, k: int = 10, key: str = "post_id", tokens_col: s
     (topic words: topic, rank, term, weight; document mixes: key, topic,
     weight, topic_mix) where ``topic`` in the mixes is the document's
     dominant topic.  A feature is named by its most frequent term."""
-    used = hashed_counts(docs, n_features, key, tokens_col)
+    # Kept, as each iteration reads the counts again.
+    docs = checkpointed(docs.select(key, tokens_col))
+    used = checkpointed(hashed_counts(docs, n_features, key, tokens_col))
     model = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", featuresCol="_counts",
                 topicDistributionCol="_mix").fit(used)
     top = (model.describeTopics(n_words)
