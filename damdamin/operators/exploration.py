@@ -38,6 +38,7 @@ def kmeans_clusters(docs: DataFrame, vocab: Vocabulary, k: int = 10, key: str =
     """(key, cluster) for every document with a non-zero tf-idf vector, by
     k-means under cosine distance on L2-normalised tf-idf (spherical
     k-means): each document goes to the centroid of highest cosine."""
+    docs = checkpointed(docs.select(key, tokens_col))  # read by each step below
     nonzero = docs.join(documents_with_weight(docs, vocab, key, tokens_col), key, "left_semi")
     feats = idf_scaler(vocab, "_counts", "_tfidf").transform(_counts(nonzero, vocab, tokens_col))
     unit = Normalizer(p=2.0, inputCol="_tfidf", outputCol="_unit").transform(feats) \
