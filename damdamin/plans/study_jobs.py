@@ -291,7 +291,9 @@ def spread_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_by_wording(current: DataFrame, training: DataFrame, out: str) -> None:
     key = F.xxhash64("content").alias("key")
-    posts = checkpointed(D.with_content(current).where(F.col("content") != "").select("post_id", "content", key))
+    # Filtered only once written: a filter before would split every text into words again.
+    posts = checkpointed(D.with_content(current).select("post_id", "content")).where(F.col("content") != "") \
+        .select("post_id", "content", key)
     texts = posts.groupBy("key").agg(F.min("content").alias("content")).select(
         "key", T.content_tokens("content").alias("tokens"))
     seeds = split(training, "train").select(key, "label")

@@ -182,3 +182,15 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tables, scratch_dir
         counts = ST.window_counts(ST.latest_rows(spark, f"{base}/versions", ["version"]))
         assert [(r["channel_id"], r["n"]) for r in ST.spike_filter(counts).collect()] == [(1, 20)]
         assert (1, 20) in [(r["channel_id"], r["n"]) for r in ST.first_alerts(spark, f"{base}/alerts").collect()]
+
+
+def plan_of(rows, kind="optimizedPlan"):
+    return getattr(rows._jdf.queryExecution(), kind)().toString()
+
+
+def test_posts_are_split_into_words_once_for_spreading(spark, scratch_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(study_jobs, "checkpointed", lambda rows: plans.append(plan_of(rows)) or rows.checkpoint())
+    training = training_rows(spark, 40)
+    study_jobs.label_by_wording(training.select("post_id", "text"), training, f"{scratch_dir}/spread")
+    assert plans[0].count("regexp_extract_all") == 1
