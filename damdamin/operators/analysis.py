@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from damdamin.functions.text import explode_items
+from damdamin.plans.store import checkpointed
 
 ALL = "ALL"
 
@@ -101,11 +102,12 @@ def log_odds_terms(df: DataFrame, tokens_col: str, label_col: str, neg: str, pos
                    min_count: int = 20, k: int = 25) -> DataFrame:
     """Terms most typical of ``neg`` versus ``pos`` by smoothed log-odds
     ratio, ``k`` from each end."""
-    counts = (explode_items(df.where(F.col(label_col).isin(neg, pos)), [label_col], tokens_col,
-                            "term")
-              .groupBy("term")
-              .agg(F.count_if(F.col(label_col) == neg).alias("c_neg"),
-                   F.count_if(F.col(label_col) == pos).alias("c_pos")))
+    # Kept, as it is read for the totals and for each end: ``df`` may be costly to work out.
+    counts = checkpointed(
+        explode_items(df.where(F.col(label_col).isin(neg, pos)), [label_col], tokens_col, "term")
+        .groupBy("term")
+        .agg(F.count_if(F.col(label_col) == neg).alias("c_neg"),
+             F.count_if(F.col(label_col) == pos).alias("c_pos")))
     totals = counts.agg(F.sum("c_neg"), F.sum("c_pos"), F.count(F.lit(1))).first()
     t_neg, t_pos, v = (F.lit(x or 0) for x in totals)
     scored = counts.select(

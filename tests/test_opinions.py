@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from damdamin.operators import annotators as AN
 from damdamin.operators import timing
+from damdamin.operators.analysis import log_odds_terms
 from damdamin.operators.change_points import best_periods
 from damdamin.operators.dataset import row_changes
 from damdamin.operators.propagation import spread_labels
@@ -228,3 +229,11 @@ def test_changes_count_repeated_rows(spark):
     after = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), (None, "y"), (None, "y")], schema)
     assert {tuple(r) for r in row_changes(before, after).collect()} == {("a", "x", 3, 1), ("a", "y", 0, 1), (None, "y", 1, 2)}
     assert row_changes(before, before).count() == 0
+
+
+def test_terms_are_counted_once_for_both_ends(spark):
+    docs = spark.createDataFrame([("negative", ["pangit", "bulok"]), ("positive", ["ganda"])] * 3,
+                                 "label string, tokens array<string>")
+    found = log_odds_terms(docs, "tokens", "label", "negative", "positive", 1, 1)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["side"], r["term"]) for r in found.collect()} == {("negative", "bulok"), ("positive", "ganda")}
