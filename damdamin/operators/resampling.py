@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def poisson_weight(resample: Column, key: Column) -> Column:
+def draw(resample: Column, key: Column) -> Column:
+    """A number from 0 to 1 (exclusive) that a hash gives a row in a resample."""
     text = F.concat(resample.cast("string"), F.lit(":"), key.cast("string")).cast("binary")
-    u = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / F.lit(2.0 ** 32)
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / F.lit(2.0 ** 32)
+
+
+def poisson_weight(u: Column) -> Column:
     weight, below = F.lit(0), 0.0
     for k in range(14):  # beyond, u would have to exceed 1 - 2^-32
         below += 1 / math.factorial(k)
@@ -42,8 +46,10 @@ def f1_intervals(predictions: DataFrame, models: list[str], labels, baseline: st
     from the ``baseline`` model within each resample (diff, diff_low, diff_high)."""
     # Resample 0 weighs every row once.  Rows shrink to one per resample and combination of labels.
     number = F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample")
-    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.col("resample"), F.col(key)))
-    cells = (predictions.select(key, "label", *models, number).groupBy("resample", "label", *models)
+    # The draw is a column of its own, so that a row is hashed once, not at each of the weight's steps.
+    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.col("u")))
+    cells = (predictions.select(key, "label", *models, number)
+             .withColumn("u", draw(F.col("resample"), F.col(key))).groupBy("resample", "label", *models)
              .agg(F.sum(weight).alias("weight")))
     scores = cells.groupBy("resample").agg(*[_macro_f1(m, labels).alias(m) for m in models])
     each = scores.select("resample", F.explode(F.array(*[

@@ -237,3 +237,9 @@ def test_terms_are_counted_once_for_both_ends(spark):
     found = log_odds_terms(docs, "tokens", "label", "negative", "positive", 1, 1)
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {(r["side"], r["term"]) for r in found.collect()} == {("negative", "bulok"), ("positive", "ganda")}
+
+
+def test_rows_are_hashed_once_per_resample(spark):
+    rows = spark.createDataFrame([(1, "a", "a"), (2, "b", "a")], "post_id long, label string, m string")
+    plan = f1_intervals(rows, ["m"], ("a", "b"), "m", 30, tail=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
