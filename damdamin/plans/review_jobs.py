@@ -152,8 +152,14 @@ def rating_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weakly labelled reviews, deduplicated by body content and split."""
-    labelled = review_weak_labels(spark, tables_dir)
+    """Weakly labelled reviews, deduplicated by body content and split; written once per input,
+    as training reads them many times."""
+    folder = S.result_folder(spark, tables_dir, "review_training_set", ("reviews",))
+    return spark.read.parquet(stored_once(spark, folder, "_SUCCESS", lambda path: build_review_training_set(
+        review_weak_labels(spark, tables_dir)).write.parquet(path)))
+
+
+def build_review_training_set(labelled: DataFrame) -> DataFrame:
     dedup = D.dedup_corpus(labelled, key="review_id", text_col="body")
     return D.split_dataset(dedup).select(F.col("review_id").alias("post_id"),
                                          F.col("body").alias("text"), "content", "label", "split",

@@ -13,7 +13,7 @@ from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
 from damdamin.operators.subwords import learn_subwords
 from damdamin.operators.topics import tag_topics, topic_arrays
 from damdamin.plans import insight_jobs as insight
-from damdamin.plans import releases, study_jobs
+from damdamin.plans import releases, review_jobs, study_jobs
 from damdamin.plans import sentiment as S
 from damdamin.plans.bundle import load_bundle
 from damdamin.plans.corpus_jobs import keywords
@@ -194,3 +194,10 @@ def test_posts_are_split_into_words_once_for_spreading(spark, scratch_dir, monke
     training = training_rows(spark, 40)
     study_jobs.label_by_wording(training.select("post_id", "text"), training, f"{scratch_dir}/spread")
     assert plans[0].count("regexp_extract_all") == 1
+
+
+def test_review_training_rows_are_stored(spark, tables):
+    stored = review_jobs.review_training_set(spark, tables)
+    assert "regexp" not in plan_of(stored) and "Aggregate" not in plan_of(stored)
+    fresh = review_jobs.build_review_training_set(review_jobs.review_weak_labels(spark, tables))
+    assert_same_rows(spark_rows(stored), spark_rows(fresh), stored.columns)
