@@ -283,9 +283,9 @@ def stratified_label_sample(spark: SparkSession, tables_dir: str, per_stratum: i
     """A reproducible sample of unlabelled posts per (topic, predicted): the
     posts with the smallest md5 of '<seed>:<post_id>'."""
     scored = scored_posts(spark, tables_dir, keep_tokens=True)
-    pool = L.unlabelled_posts(scored.select("post_id", "predicted", "tokens"),
-                              S.annotations(spark, tables_dir))
-    tagged = _tagged(pool, spark, tables_dir)
+    # Tagged first: the search for labels then moves topics, not the words of every post.
+    tagged = L.unlabelled_posts(_tagged(scored.select("post_id", "predicted", "tokens"), spark, tables_dir),
+                                S.annotations(spark, tables_dir))
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("post_id").cast("string")))
     return A.top_k_per_group(tagged.withColumn("h", h), ["topic", "predicted"], [F.col("h")],
                              per_stratum, spread_col="post_id").select("topic", "predicted", "post_id")
