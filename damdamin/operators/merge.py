@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from damdamin.plans.store import checkpointed, path_exists
 
@@ -22,12 +23,16 @@ RANGE_COL = "key_range"
 IDS_PER_RANGE = 10_000_000
 
 
-def newest_per_key(rows: DataFrame, key: str, order_key: Column) -> DataFrame:
-    """One row per key: the row whose ``order_key`` is least."""
-    cols = [c for c in rows.columns if c != key]
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), order_key)
-    return rows.groupBy(key).agg(best.alias("_v")).select(key, *[F.col("_v." + c).alias(c)
-                                                                 for c in cols])
+def newest_per_key(rows: DataFrame, key: str, order_key: Column, columns=None) -> DataFrame:
+    """One row per key with the requested columns (all by default): the row whose
+    ``order_key`` is least.  A field of ``order_key`` that is named like a column holds that
+    column's value, so it is carried through the sort and the shuffle once, not twice."""
+    cols = [c for c in columns or rows.columns if c != key]
+    kind = rows.select(order_key.alias("o")).schema["o"].dataType
+    held = set(kind.names) if isinstance(kind, StructType) else set()
+    least = F.min(F.struct(order_key.alias("_order"), *[F.col(c) for c in cols if c not in held]))
+    return rows.groupBy(key).agg(least.alias("_v")).select(
+        key, *[F.col(f"_v._order.{c}" if c in held else f"_v.{c}").alias(c) for c in cols])
 
 
 def rows_in_reach(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,

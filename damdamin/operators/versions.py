@@ -4,7 +4,7 @@ one current row per post and report on the raw stream's quality.
 The current version of a post is its row with the greatest ``ingested_at``;
 ties go to the greatest ``edited_at`` and then to the smallest values of
 ``TIE_COLUMNS``, in their order, null being lowest everywhere.  It is computed with one ``groupBy(post_id)`` and
-``min_by`` over a sort key, so a post scraped millions of times is reduced on
+the least sort key, so a post scraped millions of times is reduced on
 the map side (partial aggregation) before anything is shuffled.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from damdamin.functions.time import utc_date
+from damdamin.operators.merge import newest_per_key
 
 POST_COLUMNS = ("post_id", "channel_id", "parent_id", "author_handle", "platform", "lang",
                 "text", "created_at", "edited_at", "ingested_at", "likes", "shares")
@@ -39,11 +40,7 @@ def current_posts(posts: DataFrame, columns=None) -> DataFrame:
     """One row per post_id: the current version, with the requested columns
     (all post columns by default).  Ask only for the columns you need: they
     are what the aggregation carries through the shuffle."""
-    cols = [c for c in (columns or posts.columns) if c != "post_id"]
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), version_order_key())
-    return (posts.groupBy("post_id")
-            .agg(best.alias("v"))
-            .select("post_id", *[F.col("v." + c).alias(c) for c in cols]))
+    return newest_per_key(posts, "post_id", version_order_key(), columns)
 
 
 def latest_post_versions(posts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from damdamin.operators import evaluation as E
 from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
 from damdamin.operators.subwords import learn_subwords
 from damdamin.operators.topics import tag_topics, topic_arrays
+from damdamin.operators.versions import current_posts
 from damdamin.plans import insight_jobs as insight
 from damdamin.plans import releases, review_jobs, study_jobs
 from damdamin.plans import sentiment as S
@@ -201,3 +202,9 @@ def test_review_training_rows_are_stored(spark, tables):
     assert "regexp" not in plan_of(stored) and "Aggregate" not in plan_of(stored)
     fresh = review_jobs.build_review_training_set(review_jobs.review_weak_labels(spark, tables))
     assert_same_rows(spark_rows(stored), spark_rows(fresh), stored.columns)
+
+
+def test_versions_carry_each_text_once(spark, tables):
+    newest = current_posts(S.posts(spark, tables))
+    aggregate = next(line for line in plan_of(newest).splitlines() if "Aggregate" in line)
+    assert aggregate.count("text#") == 1
