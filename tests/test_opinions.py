@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from damdamin.operators import annotators as AN
-from damdamin.operators import timing
+from damdamin.operators import propagation, timing
 from damdamin.operators.analysis import log_odds_terms
 from damdamin.operators.change_points import best_periods
 from damdamin.operators.dataset import row_changes
@@ -243,3 +243,8 @@ def test_rows_are_hashed_once_per_resample(spark):
     rows = spark.createDataFrame([(1, "a", "a"), (2, "b", "a")], "post_id long, label string, m string")
     plan = f1_intervals(rows, ["m"], ("a", "b"), "m", 30, tail=1)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("md5(") == 1
+
+
+def test_labels_spread_the_same_with_more_words_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "BROADCAST_WORDS", 0)
+    test_labels_spread_through_unlabelled_texts(spark)
