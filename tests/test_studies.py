@@ -20,6 +20,7 @@ from damdamin.plans.bundle import load_bundle
 from damdamin.plans.corpus_jobs import keywords
 from damdamin.plans.topic_trend import refresh_topic_trend
 from damdamin.plans.training import split, train_and_store
+from damdamin.sources.ingest import post_stream
 from damdamin.streaming import posts as ST
 
 
@@ -185,6 +186,15 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tables, scratch_dir
         assert (1, 20) in [(r["channel_id"], r["n"]) for r in ST.first_alerts(spark, f"{base}/alerts").collect()]
 
 
+def test_rows_of_one_file_are_scored_on_all_cores(spark, tables, scratch_dir):
+    S.posts(spark, tables).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    ST.run_append(ST.score_stream(post_stream(spark, f"{scratch_dir}/in"), S.sentiment_bundle(spark, tables).model),
+                  f"{scratch_dir}/out", f"{scratch_dir}/progress")
+    found = spark.read.parquet(f"{scratch_dir}/out")
+    assert found.count() == S.posts(spark, tables).count()
+    assert found.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def plan_of(rows, kind="optimizedPlan"):
     return getattr(rows._jdf.queryExecution(), kind)().toString()
 
