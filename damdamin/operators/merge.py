@@ -45,16 +45,18 @@ def rows_in_reach(spark: SparkSession, table_dir: str, batch: DataFrame, key: st
 
 
 def merge_newest(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
-                 order_key, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+                 order_key, ids_per_range: int = IDS_PER_RANGE, finish=None) -> DataFrame:
     """Merge ``batch`` into the table at ``table_dir`` (created on first use),
     keeping per key the row least by ``order_key`` (a function of a
     DataFrame's columns returning a sortable Column).  Returns the table.  Every merge
-    into a table must use the same ``ids_per_range``."""
+    into a table must use the same ``ids_per_range``.  ``finish`` may fill in columns of the
+    kept rows before they are written."""
     rows = batch.withColumn(RANGE_COL, F.floor(F.col(key) / ids_per_range).cast("long"))
     if path_exists(spark, table_dir):
         stored = rows_in_reach(spark, table_dir, batch, key, ids_per_range)
         rows = stored.unionByName(rows.select(*stored.columns))
-    merged = checkpointed(newest_per_key(rows, key, order_key()))
+    merged = newest_per_key(rows, key, order_key())
+    merged = checkpointed(finish(merged) if finish else merged)
     (merged.hint("rebalance", RANGE_COL).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RANGE_COL).parquet(table_dir))

@@ -3,11 +3,10 @@ table and merge later scrapes into stored tables of current rows."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from damdamin.operators.merge import merge_newest, newest_per_key
+from damdamin.operators.merge import merge_newest
 from damdamin.operators.versions import POST_COLUMNS, version_order_key
 from damdamin.plans.store import lasting_path, path_key
 from damdamin.sources import ingest as I
@@ -36,16 +35,22 @@ PREDICTION_COLUMNS = ("post_id", "ingested_at", "edited_at", "text", "predicted"
 
 def upsert_post_predictions(spark: SparkSession, table_dir: str, batch: DataFrame, model
                             ) -> DataFrame:
-    """Score the newest version of each post in ``batch`` and merge it into a
-    predictions table keyed by post_id; a stored prediction is replaced only
-    by one of a newer version.  Returns post_id, ingested_at, predicted,
-    score.  The batch is reduced to one version per post before scoring, so
-    superseded versions are never scored."""
-    order_key = partial(version_order_key, columns=PREDICTION_COLUMNS)
-    newest = newest_per_key(batch.select("post_id", "ingested_at", "edited_at", "text"),
-                            "post_id", order_key())
-    scored = model.predict(newest).select(*PREDICTION_COLUMNS)
-    merged = merge_newest(spark, table_dir, scored, "post_id", order_key)
+    """Merge the posts in ``batch`` into a predictions table keyed by post_id; a stored prediction
+    is replaced only by one of a newer version.  Returns post_id, ingested_at, predicted,
+    score.  Rows are scored once merged, and only those without a prediction, so neither
+    superseded versions nor repeated batches are scored."""
+    def order_key():  # of equal versions, the scored one is kept
+        return version_order_key(PREDICTION_COLUMNS).withField("unscored", F.col("predicted").isNull())
+
+    def score_new(merged: DataFrame) -> DataFrame:
+        kept = merged.withColumnsRenamed({c: f"kept_{c}" for c in ("text", "predicted", "score")})
+        scored = model.predict(kept.withColumn("text", F.when(F.col("kept_predicted").isNull(), F.col("kept_text"))))
+        return (scored.withColumn("text", F.col("kept_text"))
+                .withColumns({c: F.coalesce(f"kept_{c}", c) for c in ("predicted", "score")})
+                .select(*merged.columns))
+
+    unscored = batch.select("post_id", "ingested_at", "edited_at", "text",
+                            F.lit(None).cast("string").alias("predicted"),
+                            F.lit(None).cast("double").alias("score"))
+    merged = merge_newest(spark, table_dir, unscored, "post_id", order_key, finish=score_new)
     return merged.select("post_id", "ingested_at", "predicted", "score")
-
-

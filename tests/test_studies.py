@@ -18,6 +18,7 @@ from damdamin.plans import releases, review_jobs, study_jobs
 from damdamin.plans import sentiment as S
 from damdamin.plans.bundle import load_bundle
 from damdamin.plans.corpus_jobs import keywords
+from damdamin.plans.ingest_jobs import upsert_post_predictions
 from damdamin.plans.topic_trend import refresh_topic_trend
 from damdamin.plans.training import split, train_and_store
 from damdamin.sources.ingest import post_stream
@@ -163,6 +164,27 @@ def test_a_small_merge_rewrites_few_partitions(spark, scratch_dir):
     assert [d for d in before if os.listdir(f"{table}/{d}") != before[d]] == [f"{RANGE_COL}=2"]
 
 
+def test_only_new_versions_are_scored(spark, scratch_dir):
+    class Labeller:
+        """A made-up model that gives every text the same label."""
+        def __init__(self, label):
+            self.label = label
+
+        def predict(self, rows):
+            return rows.withColumn("predicted", F.lit(self.label)).withColumn("score", F.lit(1.0))
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, datetime(2024, 1, day), None, text) for i, day, text in rows],
+                                     "post_id long, ingested_at timestamp, edited_at timestamp, text string")
+    table = f"{scratch_dir}/predictions"
+    upsert_post_predictions(spark, table, batch((1, 1, "a"), (2, 1, "b"), (3, 2, None)), Labeller("early"))
+    merged = upsert_post_predictions(spark, table, batch((1, 1, "a"), (2, 2, "c"), (3, 1, "d"), (4, 1, None)),
+                                     Labeller("afterwards"))
+    assert {r["post_id"]: r["predicted"] for r in merged.collect()} == {
+        1: "early", 2: "afterwards", 3: "early", 4: "afterwards"}
+    assert {r["text"] for r in spark.read.parquet(table).collect()} == {"a", "c", None}
+
+
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tables, scratch_dir):
     model = S.sentiment_bundle(spark, tables).model
     worst = model.predict(S.current(spark, tables, ["text"])).where("predicted = 'negative'").first()["text"]
