@@ -135,6 +135,14 @@ def tokens_sql(column: str) -> str:
             f"cast(array() as array<string>))")
 
 
+def where_worked_out(df: DataFrame, condition) -> DataFrame:
+    """``df.where(condition)`` for a condition on columns that take long to work out.  Spark moves a
+    plain filter below these columns and works them out once for it and again for the result;
+    it does not move one on an exploded value."""
+    return (df.select("*", F.explode_outer(F.array(condition)).alias("_holds"))
+            .where("_holds").drop("_holds"))
+
+
 def explode_items(df: DataFrame, keep, arr, name: str) -> DataFrame:
     """``df.select(*keep, explode(arr) AS name)`` without evaluating ``arr``
     twice.  From a plain ``explode`` Spark infers a ``size(arr) > 0`` filter

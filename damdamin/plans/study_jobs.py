@@ -29,7 +29,7 @@ from damdamin.plans.label_jobs import learn_subwords
 from damdamin.plans.model_jobs import compared_predictions, test_predictions
 from damdamin.plans.review_jobs import review_bundle, review_training_set
 from damdamin.plans.store import checkpointed, stored_once
-from damdamin.plans.training import fit_model, split, train_and_store, with_tokens
+from damdamin.plans.training import fit_model, split, train_and_store, with_tokens, with_words
 
 #: Words that turn a statement around.
 NEGATIONS = ("hindi", "di", "wala", "walang", "huwag")
@@ -150,13 +150,13 @@ def self_train(training: DataFrame, pool: DataFrame, model, rounds: int, min_sco
     for number in range(rounds + 1):
         data, n_added = train, 0
         if number:
-            sure = model.predict(pool).where(F.round("score", 6) >= min_score)
+            sure = T.where_worked_out(model.predict(with_words(pool)), F.round("score", 6) >= min_score)
             sure.select("post_id", "text", "content", F.col("predicted").alias("label")) \
                 .write.parquet(f"{out}/added/{number}")
             added = spark.read.parquet(f"{out}/added/{number}")
             data, n_added = train.unionByName(added), added.count()
             model = fit_model(data)
-        pred = model.predict(held_out)
+        pred = model.predict(with_words(held_out))
         f1 = {r["split"]: r["macro_f1"] for r in
               E.grouped_metrics(pred, ("split",), L.VALID_LABELS).collect()}
         table.append((number, n_added, f1.get("validation"), f1.get("test")))
@@ -232,7 +232,7 @@ def measure_learning(training: DataFrame, percents, out: str) -> None:
             own = train.where(F.col("part") < percent)
             try:
                 model = fit_model(own)
-                scores = E.summary_metrics(model.predict(test), L.VALID_LABELS).first()
+                scores = E.summary_metrics(model.predict(with_words(test)), L.VALID_LABELS).first()
                 found = model.vocabulary.size, scores["accuracy"], scores["macro_f1"]
             except NothingToLearn:
                 found = _vocabulary_size(own), None, None
@@ -271,7 +271,7 @@ def compare_subwords(training: DataFrame, words: Bundle, joins: list[tuple[str,
     for name, model, n_terms in (("words", words.model, words.vocabulary.count()),
                                  ("subwords", pieces, pieces.vocabulary.size)):
         f1 = {r["split"]: r["macro_f1"] for r in
-              E.grouped_metrics(model.predict(held_out), ("split",), L.VALID_LABELS).collect()}
+              E.grouped_metrics(model.predict(with_words(held_out)), ("split",), L.VALID_LABELS).collect()}
         rows.append((name, n_terms, f1.get("validation", 0.0), f1.get("test", 0.0)))
     best = max(rows, key=lambda r: round(r[2], 6))[0]  # the first of equals
     training.sparkSession.createDataFrame(

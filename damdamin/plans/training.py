@@ -23,6 +23,11 @@ def with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", T.content_tokens("content"))
 
 
+def with_words(df: DataFrame) -> DataFrame:
+    """Rows of a training set with their words, taken from ``content``, for a model to read."""
+    return df.withColumn(M.TOKENS, T.content_tokens("content"))
+
+
 def fit_model(train: DataFrame, family: str = M.NB, min_df: int = 5, alpha: float = 1.0,
               reg: float = 0.01, max_iter: int = 50, binary: bool = False,
               weighted: bool = False, vocab: Vocabulary | None = None,
@@ -40,7 +45,7 @@ def fit_model(train: DataFrame, family: str = M.NB, min_df: int = 5, alpha: floa
         vocab = fit_vocabulary(words if joins is None else pieces_stage(joins, "tokens").transform(words),
                                "tokens", min_df)
     vocab = vocab.at_least(min_df)
-    weight_col = None
+    weight_col, train = None, with_words(train)
     if weighted:
         train = D.with_class_weights(train, D.class_weights(train))
         weight_col = "weight"
@@ -62,7 +67,7 @@ def train_and_store(training: DataFrame, bundle_path: str, **settings) -> tuple:
     returns (model, confusion cells, part counts)."""
     train = split(training, "train")
     model = fit_model(train, **settings)
-    pred = model.predict(split(training, "test"))
+    pred = model.predict(with_words(split(training, "test")))
     cells = E.confusion_matrix(pred, model.labels)
     counts = save_bundle(model, train, cells, bundle_path)
     return model, training.sparkSession.read.parquet(f"{bundle_path}/confusion_matrix"), counts

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, spark_rows, tables_root
 
+from damdamin.functions.text import where_worked_out
 from damdamin.operators import evaluation as E
 from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
 from damdamin.operators.subwords import learn_subwords
@@ -20,7 +21,7 @@ from damdamin.plans.bundle import load_bundle
 from damdamin.plans.corpus_jobs import keywords
 from damdamin.plans.ingest_jobs import upsert_post_predictions
 from damdamin.plans.topic_trend import refresh_topic_trend
-from damdamin.plans.training import split, train_and_store
+from damdamin.plans.training import split, train_and_store, with_words
 from damdamin.sources.ingest import post_stream
 from damdamin.streaming import posts as ST
 
@@ -229,6 +230,21 @@ def test_posts_are_split_into_words_once_for_spreading(spark, scratch_dir, monke
     assert plans[0].count("regexp_extract_all") == 1
 
 
+def test_sure_posts_are_scored_once(spark, tables):
+    model = S.sentiment_bundle(spark, tables).model
+    scored = model.predict(S.current(spark, tables, ["text"]))
+    sure = where_worked_out(scored, F.round("score", 6) >= 0.9)
+    assert plan_of(sure).count("regexp_extract_all") == 1
+    assert_same_rows(spark_rows(sure), spark_rows(scored.where(F.round("score", 6) >= 0.9)), sure.columns)
+
+
+def test_training_rows_are_not_split_into_words_again(spark, tables):
+    model, rows = S.sentiment_bundle(spark, tables).model, S.training_set(spark, tables)
+    known = model.predict(with_words(rows))
+    assert "regexp" not in plan_of(known)
+    assert_same_rows(spark_rows(known), spark_rows(model.predict(rows)), known.columns)
+
+
 def test_review_training_rows_are_stored(spark, tables):
     stored = review_jobs.review_training_set(spark, tables)
     assert "regexp" not in plan_of(stored) and "Aggregate" not in plan_of(stored)
