@@ -15,7 +15,7 @@ from damdamin.operators.features import fit_vocabulary, term_counts
 from damdamin.plans import sentiment as S
 from damdamin.plans.bundle import load_bundle, save_bundle
 from damdamin.plans.store import stored_once
-from damdamin.plans.training import fit_model, split, train_and_store, with_tokens
+from damdamin.plans.training import fit_model, split, train_and_store, with_tokens, with_words
 
 
 def family_bundle(spark: SparkSession, tables_dir: str, family: str, **settings):
@@ -237,11 +237,11 @@ def tune_families(training: DataFrame, out: str) -> None:
             best, best_f1 = None, None
             for settings in grid:
                 model = fit_model(train, family, vocab=vocab, **settings)
-                f1 = E.summary_metrics(model.predict(val), E.axis_labels(val, model.labels)) \
+                f1 = E.summary_metrics(model.predict(with_words(val)), E.axis_labels(val, model.labels)) \
                     .first()["macro_f1"]
                 if best_f1 is None or f1 > best_f1:
                     best, best_f1 = model, f1
-            pred = best.predict(test)
+            pred = best.predict(with_words(test))
             cells = E.confusion_matrix(pred, best.labels)
             save_bundle(best, train, cells, f"{out}/{family}")
             results.append(E.summary_metrics(pred, best.labels)
@@ -269,4 +269,4 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.col("score").alias("nb_score"))
     both = lr.predict(nb_pred).select("post_id", "nb_predicted", F.col("predicted").alias("lr_predicted"),
                                       "nb_score", F.col("score").alias("lr_score"))
-    return both.where(F.col("nb_predicted") != F.col("lr_predicted"))
+    return T.where_worked_out(both, F.col("nb_predicted") != F.col("lr_predicted"))
