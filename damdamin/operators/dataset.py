@@ -17,10 +17,10 @@ def attach_labels(docs: DataFrame, labels: DataFrame, key: str = "post_id",
                   how: str = "inner") -> DataFrame:
     """Pair documents with labels on ``key``; ``how='left_anti'`` returns the
     unlabelled documents.  Neither side is broadcast: labels grow with the
-    corpus."""
+    corpus.  The labels of each partition are hashed, so that the texts need not be sorted."""
     if how == "left_anti":
         return docs.join(labels.select(key), key, "left_anti")
-    return docs.join(labels.select(key, "label"), key, how)
+    return docs.join(labels.select(key, "label").hint("shuffle_hash"), key, how)
 
 
 def with_content(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -35,17 +35,18 @@ def dedup_corpus(labelled: DataFrame, key: str = "post_id", text_col: str = "tex
     the kept row's text and the number of copies.
 
     Empty contents are dropped after the grouping.  A filter before it would move below the join
-    that made ``labelled`` and split the unlabelled texts into words as well."""
-    c = with_content(labelled, text_col)
+    that made ``labelled`` and split the unlabelled texts into words as well.  Words are left out
+    of the grouping, which sorts its rows: an array of them takes several times the text's memory."""
+    c = with_content(labelled, text_col).drop("tokens")
     per = (c.groupBy("content")
            .agg(F.min(key).alias(key),
                 F.min_by(text_col, key).alias(text_col),
                 F.min("label").alias("label"),
                 F.max("label").alias("max_label"),
                 F.count(F.lit(1)).alias("n_copies"),
-                F.max(F.size("tokens")).alias("n_tokens"))
-           .filter((F.col("label") == F.col("max_label")) & (F.col("n_tokens") > 0))
-           .drop("max_label", "n_tokens"))
+                F.max(F.col("content") != "").alias("has_words"))
+           .filter((F.col("label") == F.col("max_label")) & F.col("has_words"))
+           .drop("max_label", "has_words"))
     return per.select(key, text_col, "content", "label", "n_copies")
 
 

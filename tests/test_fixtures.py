@@ -217,6 +217,16 @@ def test_dedup_keeps_lowest_id_and_drops_conflicts(spark):
     assert got == {"maganda": (2, 2)}
 
 
+def test_labelled_texts_are_grouped_without_their_words(spark):
+    docs = spark.createDataFrame([(1, "Maganda!"), (2, "maganda"), (3, "..."), (4, "pangit")], "post_id long, text string")
+    labels = spark.createDataFrame([(i, "positive") for i in (1, 2, 3)], "post_id long, label string")
+    found = D.dedup_corpus(D.attach_labels(docs, labels))
+    plan = found._jdf.queryExecution()
+    assert "tokens" not in plan.optimizedPlan().toString()
+    assert "ShuffledHashJoin" in plan.executedPlan().toString()
+    assert [(r.post_id, r.n_copies) for r in found.collect()] == [(1, 2)]
+
+
 def test_filter_corpus_drops_blank_and_short(spark):
     from damdamin.operators.corpus import filter_corpus
     rows = [(1, " TL ", "sapat na haba ito"), (2, "tl", "   "), (3, "tl", None),
