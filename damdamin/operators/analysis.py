@@ -50,6 +50,30 @@ def sentiment_trend(df: DataFrame, day_col: str = "post_date", label_col: str =
             .withColumn("trailing_n", F.sum("n").over(trailing)))
 
 
+def reply_counts(scored: DataFrame, labels) -> DataFrame:
+    """How many replies with each label answer posts with each label: parent_predicted,
+    reply_predicted, n, from one row (post_id, parent_id, predicted) per post.
+
+    Each post counts once under its own id and once under its parent's, so ``scored`` is worked
+    out once, not once for posts and again for parents, and the replies to one post are added up
+    before they are shuffled."""
+    number = F.array_position(F.array(*map(F.lit, labels)), F.col("predicted")).alias("label")
+    none = F.lit(None).cast("long")
+    marks = explode_items(scored.select("post_id", "parent_id", number), [], F.array(
+        F.struct(F.col("post_id").alias("id"), F.col("label").alias("own"), none.alias("reply")),
+        F.struct(F.col("parent_id").alias("id"), none.alias("own"), F.col("label").alias("reply"))), "mark")
+    posts = (marks.select("mark.*").where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.max("own").alias("own"),
+                  *[F.count_if(F.col("reply") == i).alias(f"n_{i}") for i in range(1, len(labels) + 1)])
+             .where(F.col("own").isNotNull()))
+    sums = posts.groupBy("own").agg(*[F.sum(f"n_{i}").alias(f"n_{i}") for i in range(1, len(labels) + 1)])
+    cells = F.array(*[F.struct(F.lit(l).alias("reply_predicted"), F.col(f"n_{i}").alias("n"))
+                      for i, l in enumerate(labels, 1)])
+    own = F.element_at(F.array(*map(F.lit, labels)), F.col("own").cast("int"))
+    return sums.select(own.alias("parent_predicted"), F.explode(cells).alias("cell")).select(
+        "parent_predicted", "cell.*").where(F.col("n") > 0)
+
+
 def top_k_per_group(df: DataFrame, by, order, k: int, spread_col: str | None = None,
                     buckets: int = 64) -> DataFrame:
     """Rows ranked 1..k per group by ``order`` (a list of sort columns), with

@@ -211,11 +211,7 @@ def author_activity(spark: SparkSession, tables_dir: str, k: int = 100) -> DataF
 
 def reply_vs_parent_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_posts(spark, tables_dir, ["parent_id"]).select("post_id", "parent_id", "predicted")
-    parents = scored.select(F.col("post_id").alias("parent_id"),
-                            F.col("predicted").alias("parent_predicted"))
-    replies = scored.where(F.col("parent_id").isNotNull()).join(parents, "parent_id")
-    counts = replies.groupBy("parent_predicted", F.col("predicted").alias("reply_predicted")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    counts = A.reply_counts(scored, _labels(spark, tables_dir))
     return counts.withColumn("row_share",
                              F.col("n") / F.sum("n").over(Window.partitionBy("parent_predicted")))
 

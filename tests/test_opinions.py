@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from damdamin.operators import annotators as AN
 from damdamin.operators import propagation, timing
-from damdamin.operators.analysis import log_odds_terms
+from damdamin.operators.analysis import log_odds_terms, reply_counts
 from damdamin.operators.change_points import best_periods
 from damdamin.operators.dataset import row_changes
 from damdamin.operators.propagation import spread_labels
@@ -248,3 +248,14 @@ def test_rows_are_hashed_once_per_resample(spark):
 def test_labels_spread_the_same_with_more_words_than_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(propagation, "BROADCAST_WORDS", 0)
     test_labels_spread_through_unlabelled_texts(spark)
+
+
+def test_replies_are_counted_with_posts_scored_once(spark):
+    rng = random.Random(5)
+    posts = {i: (rng.choice([None, 1, 2, rng.randrange(60)]), rng.choice(LABELS)) for i in range(50)}
+    rows = spark.createDataFrame([(i, *p) for i, p in posts.items()] + [(None, 1, "neutral"), (99, None, "neutral")],
+                                 "post_id long, parent_id long, predicted string")
+    found = reply_counts(rows, LABELS)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = Counter((posts[parent][1], label) for parent, label in [*posts.values(), (1, "neutral")] if parent in posts)
+    assert {(r["parent_predicted"], r["reply_predicted"]): r["n"] for r in found.collect()} == expected
