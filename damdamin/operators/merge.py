@@ -4,8 +4,8 @@ A stored table is partitioned by ranges of its integer key.  Ids are given out i
 order, so a batch of new rows touches the last ranges and those of the few older rows
 it updates.  A merge reads only these, picks the newest row per key among the stored
 and the incoming rows, and overwrites just those ranges (dynamic partition overwrite);
-a large range is written by several tasks.  The merged rows are checkpointed before the
-write, so the job never reads a folder while overwriting it, and its lineage is cut.
+a large range is written by several tasks.  Rows merged with stored ones are checkpointed
+before the write, so the job never reads a folder while overwriting it.
 Merging is idempotent: replaying a batch leaves the table unchanged.  It never deletes
 a key.
 """
@@ -52,11 +52,13 @@ def merge_newest(spark: SparkSession, table_dir: str, batch: DataFrame, key: str
     into a table must use the same ``ids_per_range``.  ``finish`` may fill in columns of the
     kept rows before they are written."""
     rows = batch.withColumn(RANGE_COL, F.floor(F.col(key) / ids_per_range).cast("long"))
-    if path_exists(spark, table_dir):
+    exists = path_exists(spark, table_dir)
+    if exists:
         stored = rows_in_reach(spark, table_dir, batch, key, ids_per_range)
         rows = stored.unionByName(rows.select(*stored.columns))
     merged = newest_per_key(rows, key, order_key())
-    merged = checkpointed(finish(merged) if finish else merged)
+    merged = finish(merged) if finish else merged
+    merged = checkpointed(merged) if exists else merged
     (merged.hint("rebalance", RANGE_COL).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RANGE_COL).parquet(table_dir))

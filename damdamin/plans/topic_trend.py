@@ -34,14 +34,16 @@ def refresh_topic_trend(spark: SparkSession, folder: str, batch: DataFrame, mode
                           .withColumn("topics", topics_column("tokens", by_topic))
                           .withColumn("post_date", post_date())
                           .select(*POST_COLUMNS, "predicted", "post_date", "topics"))
-    stored, reached = scored.limit(0), scored.limit(0)
     if path_exists(spark, posts):
-        stored, reached = spark.read.parquet(posts), rows_in_reach(spark, posts, scored, "post_id")
-    before = reached.join(scored.select("post_id"), "post_id", "left_semi").select(
-        "post_id", version_order_key().alias("kept"), F.col("post_date").alias("left_date"))
-    fresh = checkpointed(scored.join(before, "post_id", "left")
-                         .where(F.col("kept").isNull() | (version_order_key() < F.col("kept")))
-                         .drop("kept"))
+        stored = spark.read.parquet(posts)
+        before = rows_in_reach(spark, posts, scored, "post_id").join(
+            scored.select("post_id"), "post_id", "left_semi").select(
+            "post_id", version_order_key().alias("kept"), F.col("post_date").alias("left_date"))
+        fresh = checkpointed(scored.join(before, "post_id", "left")
+                             .where(F.col("kept").isNull() | (version_order_key() < F.col("kept")))
+                             .drop("kept"))
+    else:  # every post is new
+        stored, fresh = scored.limit(0), scored.withColumn("left_date", F.lit(None).cast("date"))
     if fresh.isEmpty():
         return topic_trend(spark, folder)
     days = fresh.select(F.explode(F.array("post_date", "left_date")).alias("post_date")) \

@@ -10,6 +10,7 @@ from table_checks import assert_same_rows, spark_rows, tables_root
 
 from damdamin.functions.text import where_worked_out
 from damdamin.operators import evaluation as E
+from damdamin.operators import merge
 from damdamin.operators.merge import RANGE_COL, merge_newest, rows_in_reach
 from damdamin.operators.subwords import learn_subwords
 from damdamin.operators.topics import tag_topics, topic_arrays
@@ -256,3 +257,10 @@ def test_versions_carry_each_text_once(spark, tables):
     newest = current_posts(S.posts(spark, tables))
     aggregate = next(line for line in plan_of(newest).splitlines() if "Aggregate" in line)
     assert aggregate.count("text#") == 1
+
+
+def test_a_first_merge_writes_its_rows_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(merge, "checkpointed", lambda rows: pytest.fail("rows were written before the table"))
+    rows = spark.createDataFrame([(1, 5), (1, 4), (2, 5)], "id long, age int")
+    table = merge_newest(spark, f"{scratch_dir}/table", rows, "id", lambda: F.col("age"), 100)
+    assert {(r["id"], r["age"]) for r in table.collect()} == {(1, 4), (2, 5)}
